@@ -117,19 +117,33 @@ def rolling_daily_views(daily: DataFrame, days: int = 7) -> DataFrame:
 def spike_scores(daily: DataFrame, threshold: float = 3.0, days: int = 7,
                  min_days: int = 3) -> DataFrame:
     """Page-days whose total stands ``threshold`` population standard deviations
-    above the page's existing totals of the previous ``days`` calendar days."""
+    above the page's existing totals of the previous ``days`` calendar days.
+
+    The score is computed from exact integer sums of the baseline, ``n``,
+    ``S = sum(x)`` and ``Q = sum(x * x)``: ``(n * v - S) / sqrt(n * Q - S * S)``.
+    This equals ``(v - mean) / std`` but rounds only once, so a score that is
+    exactly the threshold is not lost to rounding in the deviation.
+    """
     w = (Window.partitionBy(*PAGE).orderBy(day_number())
          .rangeBetween(-days, -1))
+    wide = "decimal(38,0)"
+    x = F.col("views").cast(wide)
     scored = daily.select(
         *PAGE, "view_date", "views",
         F.count(F.lit(1)).over(w).cast("bigint").alias("base_days"),
-        F.avg("views").over(w).alias("base_mean"),
-        F.stddev_pop("views").over(w).alias("base_std"),
+        F.sum(x).over(w).alias("_s"),
+        F.sum(x * x).over(w).alias("_q"),
+    )
+    n = F.col("base_days").cast(wide)
+    spread2 = (n * F.col("_q") - F.col("_s") * F.col("_s")).cast("double")
+    out = scored.select(
+        *PAGE, "view_date", "views", "base_days",
+        (F.col("_s").cast("double") / F.col("base_days")).alias("base_mean"),
+        (F.sqrt(spread2) / F.col("base_days")).alias("base_std"),
+        F.when((F.col("base_days") >= min_days) & (spread2 > 0),
+               (n * x - F.col("_s")).cast("double") / F.sqrt(spread2)).alias("score"),
     )
-    score = F.when((F.col("base_days") >= min_days) & (F.col("base_std") > 0),
-                   (F.col("views") - F.col("base_mean")) / F.col("base_std"))
-    return (scored.withColumn("score", score)
-            .where(F.col("score") >= F.lit(threshold)))
+    return out.where(F.col("score") >= F.lit(threshold))
 
 
 def smoothing_depth(alpha: float, tolerance: float = 1e-18) -> int:
