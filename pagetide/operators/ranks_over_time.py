@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from pagetide.operators.trends import PAGE, views_or_zero
 
-_HOUR = F.expr("INTERVAL 1 HOUR")
+
+def _hour() -> F.Column:
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def best_rank_per_hour(store: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def hourly_rank_changes(store: DataFrame) -> DataFrame:
     """
     best = best_rank_per_hour(store)
     cur = best.alias("c")
-    prev = best.select((F.col("hour_ts") + _HOUR).alias("hour_ts"), *PAGE,
+    prev = best.select((F.col("hour_ts") + _hour()).alias("hour_ts"), *PAGE,
                        F.col("rank").alias("prev_rank")).alias("p")
     keys = ["hour_ts", *PAGE]
     joined = cur.join(prev, [F.col(f"c.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys],

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from pagetide.functions import calendar as cal
 
-_HOUR = F.expr("INTERVAL 1 HOUR")
+
+def _hour() -> F.Column:
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def hour_range(requests: DataFrame) -> DataFrame:
@@ -24,9 +26,9 @@ def hour_range(requests: DataFrame) -> DataFrame:
     e = cal.parse_exact_timestamp("end_text")
     parsed = (requests.select("request_id", s.alias("s"), e.alias("e"))
               .where(F.col("s").isNotNull() & F.col("e").isNotNull()))
-    stop = F.greatest(F.col("s"), F.col("e") + _HOUR - F.expr("INTERVAL 1 MICROSECOND"))
+    stop = F.greatest(F.col("s"), F.col("e") + _hour() - F.expr("INTERVAL 1 MICROSECOND"))
     hours = parsed.select("request_id",
-                          F.explode(F.sequence(F.col("s"), stop, _HOUR)).alias("t"))
+                          F.explode(F.sequence(F.col("s"), stop, _hour())).alias("t"))
     return hours.select("request_id", cal.hour_floor("t").alias("hour_ts"))
 
 
