@@ -60,13 +60,46 @@ def epoch_bucket_start(day: Column | str, days: int) -> Column:
                       (F.floor(offset / days) * days).cast("int"))
 
 
+def _padded(part: Column, width: int) -> Column:
+    return F.lpad(part.cast("string"), width, "0")
+
+
+def year_text(ts: Column | str) -> Column:
+    """'yyyy' of a naive timestamp."""
+    return _padded(F.year(_c(ts)), 4)
+
+
+def month_text(ts: Column | str) -> Column:
+    """Zero-padded 'MM'."""
+    return _padded(F.month(_c(ts)), 2)
+
+
+def day_text(ts: Column | str) -> Column:
+    """Zero-padded 'dd'."""
+    return _padded(F.dayofmonth(_c(ts)), 2)
+
+
+def hour_text(ts: Column | str) -> Column:
+    """Zero-padded 'HH'."""
+    return _padded(F.hour(_c(ts)), 2)
+
+
+def compact_date(ts: Column | str) -> Column:
+    """'yyyyMMdd'."""
+    return F.concat(year_text(ts), month_text(ts), day_text(ts))
+
+
 def calendar_columns(ts: Column | str) -> dict[str, Column]:
-    """The store's calendar stamp: 'yyyy', zero-padded 'MM', 'dd', 'HH', and the date."""
+    """The store's calendar stamp: 'yyyy', zero-padded 'MM', 'dd', 'HH', and the date.
+
+    Built from the timestamp's fields, which for ``timestamp_ntz`` do not
+    depend on the session time zone (``date_format`` would pass through it).
+    """
     t = _c(ts)
     return {
-        "year": F.date_format(t, "yyyy"),
-        "month": F.date_format(t, "MM"),
-        "day": F.date_format(t, "dd"),
-        "hour": F.date_format(t, "HH"),
+        "year": year_text(t),
+        "month": month_text(t),
+        "day": day_text(t),
+        "hour": hour_text(t),
         "view_date": view_date(t),
     }

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pagetide.functions import calendar as cal
+
 # Characters deleted from a title before lower-casing it.
 TITLE_KEY_DROPPED = ":_"
 
@@ -39,7 +41,7 @@ def row_key(domain: Column | str, title: Column | str, hour_ts: Column | str,
     """
     parts = [F.col(c) if isinstance(c, str) else c for c in (domain, title)]
     hour = F.col(hour_ts) if isinstance(hour_ts, str) else hour_ts
-    parts.append(F.date_format(hour, "yyyyMMddHH"))
+    parts.append(F.concat(cal.compact_date(hour), cal.hour_text(hour)))
     if category is not None:
         parts.append(F.col(category) if isinstance(category, str) else category)
     return F.concat_ws(" ", *parts)

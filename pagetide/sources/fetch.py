@@ -22,6 +22,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.functions import calendar as cal
+
 # The copy function runs in executors, which need not have this package
 # installed: ship this module's functions by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -76,6 +78,7 @@ def fetch_dumps(manifest: DataFrame, landing_dir: str, tasks: int = 32,
                                               "bytes", "error"])
 
     files = (manifest.select("hour_ts", "file_name", "uri").distinct()
-             .withColumn("sub", F.concat(F.date_format("hour_ts", "yyyy"), F.lit("/"),
-                                         F.date_format("hour_ts", "yyyy-MM"))))
+             .withColumn("sub", F.concat(cal.year_text("hour_ts"), F.lit("/"),
+                                         cal.year_text("hour_ts"), F.lit("-"),
+                                         cal.month_text("hour_ts"))))
     return files.repartition(tasks, "file_name").mapInPandas(copy, FETCH_STATUS)

@@ -34,16 +34,17 @@ def hour_range(requests: DataFrame) -> DataFrame:
 
 def dump_file_name(hour_ts: F.Column) -> F.Column:
     """``pageviews-yyyyMMdd-HH0000.gz`` for an hour."""
-    return F.concat(F.lit("pageviews-"), F.date_format(hour_ts, "yyyyMMdd"), F.lit("-"),
-                    F.date_format(hour_ts, "HH"), F.lit("0000.gz"))
+    return F.concat(F.lit("pageviews-"), cal.compact_date(hour_ts), F.lit("-"),
+                    cal.hour_text(hour_ts), F.lit("0000.gz"))
 
 
 def dump_manifest(hours: DataFrame, base: str = "file:///landing") -> DataFrame:
     """File name and source URI of each requested hour:
     ``<base>/yyyy/yyyy-MM/pageviews-yyyyMMdd-HH0000.gz``."""
     name = dump_file_name(F.col("hour_ts"))
-    uri = F.concat(F.lit(base.rstrip("/") + "/"), F.date_format("hour_ts", "yyyy"), F.lit("/"),
-                   F.date_format("hour_ts", "yyyy-MM"), F.lit("/"), name)
+    uri = F.concat(F.lit(base.rstrip("/") + "/"), cal.year_text("hour_ts"), F.lit("/"),
+                   cal.year_text("hour_ts"), F.lit("-"), cal.month_text("hour_ts"), F.lit("/"),
+                   name)
     return hours.withColumns({"file_name": name, "uri": uri})
 
 
