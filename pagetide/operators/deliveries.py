@@ -109,14 +109,7 @@ def redelivery_changes(views: DataFrame) -> DataFrame:
     per_page = (distinct_rows(views)
                 .groupBy("hour_ts", "landed_at", "domain_code", "page_title")
                 .agg(F.sum(F.coalesce("count_views", F.lit(0))).alias("views")))
-    arrivals = (views.select(*DELIVERY_KEYS).distinct()
-                .withColumn("pos", F.row_number().over(
-                    Window.partitionBy("hour_ts").orderBy(F.desc("landed_at"))))
-                .where(F.col("pos") <= 2))
-    pairs = (arrivals.groupBy("hour_ts")
-             .agg(F.max(F.when(F.col("pos") == 1, F.col("landed_at"))).alias("new_at"),
-                  F.max(F.when(F.col("pos") == 2, F.col("landed_at"))).alias("old_at"))
-             .where(F.col("old_at").isNotNull()))
+    pairs = last_two_deliveries(views)
     keys = ["hour_ts", "domain_code", "page_title"]
 
     def side(at: str, name: str) -> DataFrame:
@@ -164,3 +157,16 @@ def duplicate_dump_rows(views: DataFrame) -> DataFrame:
     return (views.groupBy(*RAW_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
+
+
+def last_two_deliveries(views: DataFrame) -> DataFrame:
+    """Per hour delivered at least twice: ``new_at`` (latest arrival) and
+    ``old_at`` (the one before).  Built from distinct arrivals, one row each."""
+    arrivals = (views.select(*DELIVERY_KEYS).distinct()
+                .withColumn("pos", F.row_number().over(
+                    Window.partitionBy("hour_ts").orderBy(F.desc("landed_at"))))
+                .where(F.col("pos") <= 2))
+    return (arrivals.groupBy("hour_ts")
+            .agg(F.max(F.when(F.col("pos") == 1, F.col("landed_at"))).alias("new_at"),
+                 F.max(F.when(F.col("pos") == 2, F.col("landed_at"))).alias("old_at"))
+            .where(F.col("old_at").isNotNull()))

@@ -102,3 +102,33 @@ def top_pages_per_hour(views: DataFrame, blacklist: DataFrame,
     ranked = deliveries.keep_latest(rank_deliveries(views, blacklist, n), views)
     ranked = ranked.withColumn("rank", F.col("rank").cast("int"))
     return stamp_hour(ranked).select(*STORE_COLUMNS)
+
+
+def redelivery_store_impact(views: DataFrame, blacklist: DataFrame,
+                            n: int = STORE_DEPTH) -> DataFrame:
+    """How a later delivery changed an hour's stored top ``n``.
+
+    Both of an hour's last two deliveries are ranked alone (as the store
+    ranks them) and compared page by page: ``entered`` (stored only after the
+    correction), ``left`` (stored only before) and ``moved`` (stored in both
+    at different ranks).  Unchanged pages are omitted.
+    """
+    ranked = rank_deliveries(views, blacklist, n)
+    pairs = deliveries.last_two_deliveries(views)
+    keys = ["hour_ts", "domain_code", "page_title"]
+
+    def side(at: str, name: str) -> DataFrame:
+        return (ranked.join(pairs.select("hour_ts", F.col(at).alias("landed_at")),
+                            deliveries.DELIVERY_KEYS, "inner")
+                .groupBy(*keys).agg(F.min("rank").cast("int").alias(name)))
+
+    new = side("new_at", "new_rank").alias("n")
+    old = side("old_at", "old_rank").alias("o")
+    cond = [F.col(f"n.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys]
+    out = new.join(old, cond, "full_outer").select(
+        *[F.coalesce(F.col(f"n.{k}"), F.col(f"o.{k}")).alias(k) for k in keys],
+        F.col("o.old_rank"), F.col("n.new_rank"))
+    change = (F.when(F.col("old_rank").isNull(), F.lit("entered"))
+              .when(F.col("new_rank").isNull(), F.lit("left"))
+              .when(F.col("old_rank") != F.col("new_rank"), F.lit("moved")))
+    return out.withColumn("change", change).where(F.col("change").isNotNull())

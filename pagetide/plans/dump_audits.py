@@ -86,3 +86,10 @@ def blacklist_match_report(spark: SparkSession, folder: str) -> DataFrame:
     pairs = ranking.usable_pairs(inputs.blacklist(spark, folder))
     return domains.blacklist_match_report(inputs.views(spark, folder), pairs).select(
         "domain_code", "page_title", "matched_rows", "matched_hours", "matched_views")
+
+
+def redelivery_store_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages that entered, left or moved in an hour's stored top 25 when a
+    later delivery corrected it."""
+    return ranking.redelivery_store_impact(inputs.views(spark, folder),
+                                           inputs.blacklist(spark, folder))

@@ -138,3 +138,32 @@ SELECT bl.domain_code, bl.page_title, coalesce(m.matched_rows, 0) AS matched_row
        coalesce(m.matched_hours, 0) AS matched_hours,
        coalesce(m.matched_views, 0) AS matched_views
 FROM bl LEFT JOIN m ON bl.domain_code = m.domain_code AND bl.page_title = m.page_title"""
+
+REDELIVERY_STORE_IMPACT_SQL = """
+WITH arr AS (SELECT hour_ts, landed_at,
+               row_number() OVER (PARTITION BY hour_ts ORDER BY landed_at DESC) AS pos
+             FROM (SELECT DISTINCT hour_ts, landed_at FROM hourly_views)),
+two AS (SELECT hour_ts FROM arr WHERE pos = 2),
+bl AS (SELECT DISTINCT domain_code, page_title FROM blacklist
+       WHERE domain_code IS NOT NULL AND page_title IS NOT NULL),
+d AS (SELECT DISTINCT v.* FROM hourly_views v
+      WHERE NOT EXISTS (SELECT 1 FROM bl WHERE bl.domain_code = v.domain_code
+                        AND bl.page_title = v.page_title)),
+r AS (SELECT d.*, row_number() OVER (PARTITION BY d.hour_ts, d.landed_at, d.domain_code
+        ORDER BY d.count_views DESC NULLS LAST, d.page_title ASC NULLS LAST,
+                 d.total_response_size DESC NULLS LAST) AS rk FROM d),
+side AS (SELECT r.hour_ts, r.domain_code, r.page_title, a.pos, min(r.rk) AS rk
+         FROM r JOIN arr a ON r.hour_ts = a.hour_ts AND r.landed_at = a.landed_at
+         WHERE r.rk <= 25 AND a.pos <= 2 AND r.hour_ts IN (SELECT hour_ts FROM two)
+         GROUP BY ALL),
+nw AS (SELECT * FROM side WHERE pos = 1),
+od AS (SELECT * FROM side WHERE pos = 2),
+j AS (SELECT coalesce(n.hour_ts, o.hour_ts) AS hour_ts,
+             coalesce(n.domain_code, o.domain_code) AS domain_code,
+             CASE WHEN n.hour_ts IS NULL THEN o.page_title ELSE n.page_title END AS page_title,
+             CAST(o.rk AS INTEGER) AS old_rank, CAST(n.rk AS INTEGER) AS new_rank
+      FROM nw n FULL OUTER JOIN od o ON n.hour_ts = o.hour_ts
+       AND n.domain_code = o.domain_code AND n.page_title IS NOT DISTINCT FROM o.page_title),
+c AS (SELECT *, CASE WHEN old_rank IS NULL THEN 'entered' WHEN new_rank IS NULL THEN 'left'
+                     WHEN old_rank <> new_rank THEN 'moved' END AS change FROM j)
+SELECT * FROM c WHERE change IS NOT NULL"""
