@@ -206,6 +206,18 @@ def daily_top_pages_per_domain(spark: SparkSession, folder: str, n: int = 25) ->
             .select("view_date", "domain_code", "rank", "page_title", "views"))
 
 
+def weekly_top_pages_per_domain(spark: SparkSession, folder: str, n: int = 25) -> DataFrame:
+    """Each Monday-start week's most viewed stored pages per domain, numbered
+    1..n by views descending, then title ascending (nulls last)."""
+    weekly = trends.bucket_views(inputs.store_rows(spark, folder), "week", PAGE)
+    w = Window.partitionBy("bucket", "domain_code").orderBy(
+        F.desc("views"), F.asc_nulls_last("page_title"))
+    return (weekly.withColumn("rank", F.row_number().over(w).cast("int"))
+            .where(F.col("rank") <= F.lit(n))
+            .select(F.col("bucket").alias("week_start"), "domain_code", "rank", "page_title",
+                    "views"))
+
+
 def hourly_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored page-hour's rank beside its rank an hour earlier."""
     out = ranks_over_time.hourly_rank_changes(inputs.store_rows(spark, folder))

@@ -163,6 +163,16 @@ r AS (SELECT view_date, domain_code, page_title, views,
 SELECT view_date, domain_code, CAST(rank AS INTEGER) AS rank, page_title, views
 FROM r WHERE rank <= 25"""
 
+WEEKLY_TOP_PAGES_PER_DOMAIN_SQL = _W + """,
+wk AS (SELECT CAST(view_date - CAST((isodow(view_date) - 1) AS INTEGER) AS DATE) AS week_start,
+              domain_code, page_title, CAST(sum(views) AS BIGINT) AS views
+       FROM daily GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY week_start, domain_code
+                                   ORDER BY views DESC, page_title ASC NULLS LAST) AS rank
+      FROM wk)
+SELECT week_start, domain_code, CAST(rank AS INTEGER) AS rank, page_title, views
+FROM r WHERE rank <= 25"""
+
 HOURLY_RANK_CHANGES_SQL = "WITH " + STORE_CTES + """,
 best AS (SELECT hour_ts, domain_code, page_title, min(rank) AS rank FROM store GROUP BY ALL),
 prev AS (SELECT hour_ts + INTERVAL 1 HOUR AS hour_ts, domain_code, page_title,
