@@ -64,6 +64,35 @@ def ownership(found: DataFrame) -> DataFrame:
                                     F.count_distinct("owner").alias("owners"))
 
 
+def find_candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
+    """Number the documents and add what they hold: ``row, doc, repository,
+    owner, base, random``.  ``doc`` has all columns of the input."""
+    text = F.coalesce(F.col("doc.text"), F.lit(""))
+    return stored(
+        docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
+                    docs[repository].alias("repository"), docs[owner].alias("owner"))
+        .withColumn("base", pattern_spans(text))
+        .withColumn("random", random_spans(text, F.col("base")))
+        .withColumn("row", F.monotonically_increasing_id()), "credentials")
+
+
+def judge_candidates(rows: DataFrame, max_live_owners: int) -> DataFrame:
+    """``row, live, n_copied`` of the rows with any candidate."""
+    seen = (rows.select("row", "repository", "owner",
+                        F.explode(F.concat("base", "random")).alias("s"))
+            .withColumn("key", F.sha2(F.coalesce(
+                F.nullif(F.regexp_extract("s.value", ASSIGNED, 1), F.lit("")),
+                F.col("s.value")), 256)))
+    live = (F.col("s.kind") == "random") & (F.col("owners") <= max_live_owners)
+    return (seen.join(ownership(seen), "key").groupBy("row")
+            .agg(F.array_sort(F.collect_list(F.when(live, F.struct(
+                "s.start", "s.end", "s.kind", "s.value")))).alias("live"),
+                F.count_if(F.col("owners") > max_live_owners).alias("n_copied")))
+
+
+NO_LIVE = "array<struct<start:int,end:int,kind:string,value:string>>"
+
+
 def scan_credentials(docs: DataFrame, repository: str = "doc_id", owner: str = "source",
                      max_live_owners: int = 1) -> DataFrame:
     """Credentials of each document: ``doc_id, base, live, n_copied``.
@@ -74,41 +103,54 @@ def scan_credentials(docs: DataFrame, repository: str = "doc_id", owner: str = "
     per input row, repeated rows included; a null or empty text has no spans;
     a null owner counts as no owner.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.select("doc_id", F.col(repository).alias("repository"),
-                        F.col(owner).alias("owner"), text.alias("text"),
-                        pattern_spans(text).alias("base"))
-    rows = stored(found.select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                               "repository", "owner", "base",
-                               random_spans(F.col("text"), F.col("base")).alias("random")),
-                  "credentials")
-    seen = (rows.select("row", "repository", "owner",
-                        F.explode(F.concat("base", "random")).alias("s"))
-            .withColumn("key", F.sha2(F.coalesce(
-                F.nullif(F.regexp_extract("s.value", ASSIGNED, 1), F.lit("")),
-                F.col("s.value")), 256)))
-    judged = (seen.join(ownership(seen), "key").groupBy("row")
-              .agg(F.array_sort(F.collect_list(F.when(
-                  (F.col("s.kind") == "random") & (F.col("owners") <= max_live_owners),
-                  F.struct("s.start", "s.end", "s.kind", "s.value")))).alias("live"),
-                  F.count_if(F.col("owners") > max_live_owners).alias("n_copied")))
-    none = F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>")
-    return (rows.join(judged, "row", "left")
-            .select("doc_id", "base", F.coalesce("live", none).alias("live"),
+    needed = dict.fromkeys(["doc_id", "text", repository, owner])
+    rows = find_candidates(docs.select(*needed), repository, owner)
+    return (rows.join(judge_candidates(rows, max_live_owners), "row", "left")
+            .select("doc.doc_id", "base", F.coalesce("live", F.array().cast(NO_LIVE)).alias("live"),
                     F.coalesce("n_copied", F.lit(0)).alias("n_copied")))
 
 
 def mask(text: Column, found: Column, placeholder: str = PLACEHOLDER) -> Column:
-    """The text with each span, and each run of overlapping spans, replaced."""
+    """The text with each span, and each run of overlapping spans, replaced.
+
+    Spans are ``start, end`` in order of their start.
+    """
     def add(state: Column, s: Column) -> Column:
-        inside = s["start"] < state["at"]
         kept = F.substr(text, state["at"] + 1, s["start"] - state["at"])
         return F.struct(
             F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(inside, state["parts"])
+            F.when(s["start"] < state["at"], state["parts"])
             .otherwise(F.concat(state["parts"], F.array(kept, F.lit(placeholder)))).alias("parts"))
 
     start_state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.aggregate(found, start_state, add, lambda state: F.concat(
+    masked = F.aggregate(found, start_state, add, lambda state: F.concat(
         F.array_join(state["parts"], ""),
-        F.substr(text, state["at"] + 1, F.greatest(F.length(text) - state["at"], F.lit(0)))))
+        F.substr(text, state["at"] + 1, F.length(text) - state["at"])))
+    return F.when(F.size(found) > 0, masked).otherwise(text)
+
+
+def mask_credentials(docs: DataFrame, repository: str = "doc_id", owner: str = "source",
+                     max_live_owners: int = 1) -> DataFrame:
+    """The documents with every credential in their text replaced.
+
+    All columns and rows stay; a column ``n_chars`` follows the new text.  Only
+    documents with random-looking tokens wait for the corpus-wide verdict, so
+    the texts of the others are not shuffled.
+    """
+    rows = find_candidates(docs, repository, owner)
+    undecided = F.size("random") > 0
+    decided = rows.where(~undecided).select("doc", "base", F.array().cast(NO_LIVE).alias("live"))
+    judged = (rows.where(undecided).join(judge_candidates(rows, max_live_owners), "row")
+              .select("doc", "base", "live"))
+
+    def place(s: Column) -> Column:
+        return F.struct(s["start"].alias("start"), s["end"].alias("end"))
+
+    both = (decided.union(judged)
+            .withColumn("found", F.array_sort(F.concat(F.transform("base", place),
+                                                       F.transform("live", place)))))
+    text = mask(F.col("doc.text"), F.col("found"))
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return both.select(*[
+        F.when(F.size("found") > 0, changed[c]).otherwise(F.col("doc")[c]).alias(c)
+        if c in changed else F.col("doc")[c].alias(c) for c in docs.columns])

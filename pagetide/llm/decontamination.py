@@ -16,6 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.llm.working import keep_texts
+
 #: Edits allowed, as a share of an item's characters.
 ERROR_RATE = 0.08
 #: Characters of benchmark items that are searched for in one pass.
@@ -194,17 +196,11 @@ _HIT_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame,
                       error_rate: float = ERROR_RATE) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns.
-
-    Each task filters its own rows, so no text is shuffled.
-    """
+    """The documents that hold no benchmark item, with all their columns."""
     for block in item_blocks(benchmark, error_rate):
-        def clean(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
+        def start(block=block):
             searcher = Searcher(*block.value)
-            for batch in batches:
-                kept = [next(searcher.search(t.as_py() or ""), None) is None
-                        for t in batch["text"]]
-                yield batch.filter(pa.array(kept, pa.bool_()))
+            return lambda text: next(searcher.search(text or ""), None) is None
 
-        docs = docs.mapInArrow(clean, docs.schema)
+        docs = keep_texts(docs, start)
     return docs

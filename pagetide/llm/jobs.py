@@ -14,6 +14,7 @@ from pagetide.llm import (
     credentials,
     decontamination,
     language,
+    near_duplicates,
     personal_data,
     piece_codec,
     quality,
@@ -99,6 +100,11 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.count_tokens(tables.read_table(spark, folder, DOCUMENTS))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of links."""
+    return near_duplicates.join_similar(tables.read_table(spark, folder, DOCUMENTS))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learnt from three quarters of them."""
     docs = tables.read_table(spark, folder, DOCUMENTS)

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.llm.working import keep_texts
+
 PROFILE_SIZE = 400
 MAX_GRAM = 3
 UNDETERMINED = "und"
@@ -109,27 +111,35 @@ def in_holdout(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
-def _predict(profiles: Mapping[str, list[int]]):
+def identify_languages(docs: DataFrame, profiles: Mapping[str, list[int]]) -> DataFrame:
+    """``doc_id, lang_pred, score`` of each document, from its text alone.
+
+    A text that is null or has no letter is ``und`` with score 0.
+    """
     @F.pandas_udf("lang string, score double")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         identifier = Identifier(profiles)
         for batch in texts:
             yield pd.DataFrame([identifier.identify(t) for t in batch], columns=["lang", "score"])
 
-    return predict
+    return (docs.select("doc_id", predict("text").alias("p"))
+            .select("doc_id", F.col("p.lang").alias("lang_pred"), "p.score"))
 
 
-def identify_languages(docs: DataFrame, profiles: Mapping[str, list[int]]) -> DataFrame:
-    """``doc_id, lang_pred, score`` of each document, from its text alone.
+def keep_identified(docs: DataFrame, profiles: Mapping[str, list[int]],
+                    min_score: float = 0.1) -> DataFrame:
+    """The documents, with all their columns, that resemble a known language.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    Texts without letters, and those that share next to no n-grams with any
+    profile, go.  With no profile at all, nothing can be told and all stay.
     """
-    return (docs.select("doc_id", _predict(profiles)("text").alias("p"))
-            .select("doc_id", F.col("p.lang").alias("lang_pred"), "p.score"))
+    def start():
+        identifier = Identifier(profiles)
 
+        def passes(text: str | None) -> bool:
+            lang, score = identifier.identify(text)
+            return lang != UNDETERMINED and score >= min_score
 
-def keep_identified(docs: DataFrame, profiles: Mapping[str, list[int]],
-                    min_score: float) -> DataFrame:
-    """Documents, with all their columns, whose text is near enough to a language."""
-    found = _predict(profiles)(docs["text"])
-    return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= min_score))
+        return passes
+
+    return keep_texts(docs, start) if profiles else docs

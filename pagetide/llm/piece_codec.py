@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.pieces import SPACE, Memo, model_bytes, split_units, vocabulary
+from pagetide.llm.pieces import SPACE, model_bytes, split_units, vocabulary
+from pagetide.llm.working import Memo
 
 #: A token that stands for one character outside the vocabulary.
 UNKNOWN = -1
@@ -133,7 +134,7 @@ def codec(model: bytes) -> Codec:
 
 
 def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """``doc_id, ids, decoded``: the token ids of each text and their text.
+    """``doc_id, text, ids, decoded``: the token ids of each text and their text.
 
     Ids are those of the SentencePiece library without begin or end marks.  A
     null or empty text has no ids and decodes to an empty text.  One row per
@@ -148,5 +149,5 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
             ids = [own.encode(t) for t in batch]
             yield pd.DataFrame({"ids": ids, "decoded": [own.decode(i) for i in ids]})
 
-    encoded = docs.select("doc_id", both(F.coalesce(F.col("text"), F.lit(""))).alias("e"))
-    return encoded.select("doc_id", "e.ids", "e.decoded")
+    encoded = docs.select("doc_id", "text", both(F.coalesce(F.col("text"), F.lit(""))).alias("e"))
+    return encoded.select("doc_id", "text", "e.ids", "e.decoded")

@@ -11,9 +11,6 @@ import sentencepiece
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 
-#: Longer units are rare and are worked out each time.
-MAX_REMEMBERED_CHARS = 64
-
 _UNITS = re.compile(" *[^ ]+| +")
 
 
@@ -70,27 +67,3 @@ class Vocabulary:
 def vocabulary(model: bytes) -> Vocabulary:
     """The vocabulary of a model, built once per Python process."""
     return Vocabulary(model)
-
-
-class Memo(dict):
-    """Results by unit, for a bounded number of units.
-
-    When ``capacity`` is reached, the entries become the older generation, and
-    those used again move back: frequent units stay, rare ones go.
-    """
-
-    def __init__(self, compute, capacity: int = 300_000):
-        super().__init__()
-        self.compute, self.capacity = compute, capacity
-        self.older: dict = {}
-
-    def __missing__(self, unit: str):
-        value = self.older.get(unit)
-        if value is None:
-            value = self.compute(unit)
-        if len(self) >= self.capacity:
-            self.older = self.copy()
-            self.clear()
-        if len(unit) <= MAX_REMEMBERED_CHARS:
-            self[unit] = value
-        return value

@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.pieces import Memo, model_bytes, split_units, vocabulary
+from pagetide.llm.pieces import model_bytes, split_units, vocabulary
+from pagetide.llm.working import Memo
 
 MAX_TOKENS = 4096
 

@@ -1,12 +1,18 @@
-"""Tables written in the middle of a job."""
+"""Helpers shared by the operators."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide import tables
 
+#: Longer keys are rare and their values are worked out each time.
+MAX_REMEMBERED_CHARS = 64
+
 
 def stored(df: DataFrame, kind: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
@@ -26,3 +32,41 @@ def with_value(value: Column, body) -> Column:
     array element.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def keep_texts(docs: DataFrame, start: Callable[[], Callable[[str | None], bool]]) -> DataFrame:
+    """The documents whose text passes a test, with all their columns.
+
+    Each task calls ``start`` once to build the test and filters its own rows,
+    so no text is shuffled.
+    """
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = start()
+        for batch in batches:
+            yield batch.filter(pa.array([passes(t.as_py()) for t in batch["text"]], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
+class Memo(dict):
+    """Results by word, for a bounded number of words.
+
+    When ``capacity`` is reached, the entries become the older generation, and
+    those used again move back: frequent words stay, rare ones go.
+    """
+
+    def __init__(self, compute, capacity: int = 300_000):
+        super().__init__()
+        self.compute, self.capacity = compute, capacity
+        self.older: dict = {}
+
+    def __missing__(self, word: str):
+        value = self.older.get(word)
+        if value is None:
+            value = self.compute(word)
+        if len(self) >= self.capacity:
+            self.older = self.copy()
+            self.clear()
+        if len(word) <= MAX_REMEMBERED_CHARS:
+            self[word] = value
+        return value
