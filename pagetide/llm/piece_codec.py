@@ -9,6 +9,7 @@ linear in the length of the text, with no queue of merges.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain, groupby
@@ -28,6 +29,10 @@ UNKNOWN = -1
 MAX_PAIRS = 1_000_000
 
 
+#: Bytes that form no character become one replacement character each.
+codecs.register_error("each_byte", lambda e: ("\ufffd" * (e.end - e.start), e.end))
+
+
 class Codec:
     def __init__(self, model: bytes):
         self.known = vocabulary(model)
@@ -122,10 +127,10 @@ class Codec:
             text = "".join([self.texts[i] for i in ids])
         else:
             text = "".join(
-                bytes(map(self.high_bytes.__getitem__, run)).decode(errors="replace") if high
+                bytes(map(self.high_bytes.__getitem__, run)).decode(errors="each_byte") if high
                 else "".join([self.texts[i] for i in run])
                 for high, run in groupby(ids, self.high_bytes.__contains__))
-        return text[1:] if text.startswith(" ") else text
+        return text[1:] if ids and self.known.pieces[ids[0]].startswith(SPACE) else text
 
 
 @lru_cache(maxsize=2)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pagetide.llm.working import stored
 
 #: Parcels of small groups.  A group with more than a parcel's fair share of
-#: the bytes is its own parcel, so there are at most twice as many in all.
+#: the bytes is its own parcel, or several where it exceeds a shard; together
+#: there are at most a few times as many.
 PARCELS = 4096
 #: Parts of a shard that are numbered side by side.
 NUMBERED_PARTS = 512
@@ -73,8 +74,8 @@ def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
 
     fair = max(1, total // PARCELS)
     large = (rows.groupBy("group").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > fair)
-             .select("group", F.ceil(F.col("bytes") * shards / F.lit(max(1, total)))
-                     .alias("parts")))
+             .select("group", F.when(F.col("bytes") * shards > total, F.ceil(F.col("bytes") / fair))
+                     .otherwise(1).alias("parts")))
     parcel = F.when(F.col("parts").isNull(), F.struct(
         F.lit(None).cast("long").alias("group"),
         F.pmod(F.col("group"), F.lit(PARCELS)).alias("part"))).otherwise(F.struct(
