@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text form of a timestamp in load requests: 'yyyy-MM-dd HH:mm:ss', exactly.
-EXACT_TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+# Second 60 is left out, as it would be read as the next minute.
+EXACT_TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -38,6 +39,17 @@ def view_date(ts: Column | str) -> Column:
     return F.to_date(_c(ts))
 
 
+def hour_number(ts: Column | str) -> Column:
+    """Whole hours since 1970-01-01 00:00, whatever the session time zone."""
+    t = _c(ts)
+    return F.unix_date(view_date(t)).cast("bigint") * 24 + F.hour(t)
+
+
+def minute_number(ts: Column | str) -> Column:
+    """Whole minutes since 1970-01-01 00:00, whatever the session time zone."""
+    return hour_number(ts) * 60 + F.minute(_c(ts))
+
+
 def day_start(ts: Column | str) -> Column:
     """Midnight of the timestamp's day, as timestamp_ntz."""
     return view_date(ts).cast("timestamp_ntz")

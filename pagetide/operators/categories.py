@@ -38,6 +38,22 @@ def daily_category_views(store: DataFrame, members: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).cast("bigint").alias("pages")))
 
 
+def category_shares(store: DataFrame, members: DataFrame) -> DataFrame:
+    """Per domain and day, the share of stored views that each category holds.
+
+    Pages without a category form one row with a null category.  A page counts
+    fully in each of its categories, so shares can add up to more than 1.
+    """
+    daily = daily_page_views(store)
+    day = ["view_date", "domain_code"]
+    held = (attach_categories(daily, members).groupBy(*day, "category")
+            .agg(F.sum("views").alias("views")))
+    whole = daily.groupBy(*day).agg(F.sum("views").alias("domain_views"))
+    return held.join(whole, day).select(
+        *day, "category", "views", "domain_views",
+        F.try_divide("views", "domain_views").alias("share"))
+
+
 def shared_rank(df: DataFrame, group: list[str], n: int) -> DataFrame:
     """``rank`` (ties share, gaps follow) by views descending within ``group``,
     kept up to ``n``; the literal cut lets Spark limit each task's rows per

@@ -4,17 +4,15 @@ A dump file covers one hour.  A file may land late or twice; the later
 delivery (larger ``landed_at``) corrects the earlier one.  A delivery is the
 set of rows sharing ``hour_ts`` and ``landed_at``.
 
-The pattern used throughout: reduce each delivery first (aggregate, rank,
-sketch), then keep the latest delivery of each hour by joining the reduced
-rows with the per-hour latest ``landed_at``.  The latest-delivery table has
-one row per hour, and the reduced side is far smaller than the dumps, so the
-join never moves raw rows; a plain filter-then-reduce would have to join (or
-window over) every raw row on the hour, and one hour can be very large.
+Jobs first pick the deliveries they need by joining the raw rows with a
+broadcast table of one row per hour, inside the scan's own tasks.  Nothing is
+shuffled for it, and rows of replaced deliveries go no further.  A century has
+under a million hours, so the broadcast side stays small at any data volume.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions import calendar as cal
@@ -33,10 +31,9 @@ def latest_deliveries(views: DataFrame) -> DataFrame:
     return views.groupBy("hour_ts").agg(F.max("landed_at").alias("landed_at"))
 
 
-def keep_latest(reduced: DataFrame, views: DataFrame) -> DataFrame:
-    """Rows of ``reduced`` (keyed by hour_ts and landed_at) that belong to
-    their hour's latest delivery, with ``landed_at`` dropped."""
-    return reduced.join(latest_deliveries(views), DELIVERY_KEYS, "inner").drop("landed_at")
+def latest_rows(views: DataFrame) -> DataFrame:
+    """Raw rows of each hour's latest delivery, repeats kept."""
+    return views.join(F.broadcast(latest_deliveries(views)), DELIVERY_KEYS, "left_semi")
 
 
 def distinct_rows(views: DataFrame) -> DataFrame:
@@ -45,14 +42,9 @@ def distinct_rows(views: DataFrame) -> DataFrame:
     return views.select(*RAW_COLUMNS).distinct()
 
 
-def current_rows(views: DataFrame, distinct: bool = True) -> DataFrame:
-    """All rows of each hour's latest delivery (identical rows once by default).
-
-    Use this where the job needs raw rows; aggregating jobs should reduce per
-    delivery and call :func:`keep_latest` instead.
-    """
-    rows = distinct_rows(views) if distinct else views.select(*RAW_COLUMNS)
-    return rows.join(latest_deliveries(views), DELIVERY_KEYS, "left_semi")
+def current_rows(views: DataFrame) -> DataFrame:
+    """Rows of each hour's latest delivery, identical rows once."""
+    return distinct_rows(latest_rows(views))
 
 
 def delivery_audit(views: DataFrame) -> DataFrame:
@@ -71,9 +63,8 @@ def audit_from_deliveries(per_delivery: DataFrame) -> DataFrame:
                 F.min("landed_at").alias("first_landed_at"),
                 F.max("landed_at").alias("last_landed_at"),
                 latest_rows.alias("current_rows")))
-    due = F.col("hour_ts") + F.expr("INTERVAL 1 HOUR")
-    seconds = F.timestamp_diff("SECOND", due, F.col("first_landed_at"))
-    delay = F.floor(seconds / 60).cast("bigint")
+    # A minute number drops the seconds, which rounds an early arrival down too.
+    delay = cal.minute_number("first_landed_at") - cal.minute_number("hour_ts") - 60
     return out.select(
         "hour_ts",
         F.col("deliveries").cast("bigint").alias("deliveries"),
@@ -98,58 +89,44 @@ def missing_hours(views: DataFrame) -> DataFrame:
             .select("hour_ts", cal.view_date("hour_ts").alias("view_date")))
 
 
-def redelivery_changes(views: DataFrame) -> DataFrame:
-    """Pages whose counts differ between the last two deliveries of an hour.
-
-    Per page and delivery the distinct rows are summed first (one row per
-    page and delivery), then the last two deliveries of each hour are picked
-    from a per-hour list of arrival times, which holds one entry per
-    delivery and so stays tiny.
-    """
-    per_page = (distinct_rows(views)
-                .groupBy("hour_ts", "landed_at", "domain_code", "page_title")
-                .agg(F.sum(F.coalesce("count_views", F.lit(0))).alias("views")))
+def last_two_rows(views: DataFrame) -> DataFrame:
+    """Raw rows of the last two deliveries of every hour delivered at least
+    twice, with ``is_new`` true for the latest."""
     pairs = last_two_deliveries(views)
-    keys = ["hour_ts", "domain_code", "page_title"]
-
-    def side(at: str, name: str) -> DataFrame:
-        return (per_page.join(pairs.select("hour_ts", F.col(at).alias("landed_at")),
-                              DELIVERY_KEYS, "inner")
-                .select(*keys, F.col("views").alias(name)))
-
-    new = side("new_at", "new_views").alias("n")
-    old = side("old_at", "old_views").alias("o")
-    cond = [F.col(f"n.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys]
-    joined = new.join(old, cond, "full_outer")
-    return (joined.select(*[F.coalesce(F.col(f"n.{k}"), F.col(f"o.{k}")).alias(k) for k in keys],
-                          F.col("o.old_views"), F.col("n.new_views"))
+    wanted = pairs.select("hour_ts", F.explode(F.array(
+        F.struct(F.col("new_at").alias("landed_at"), F.lit(True).alias("is_new")),
+        F.struct(F.col("old_at").alias("landed_at"), F.lit(False).alias("is_new")))).alias("d"))
+    return views.join(F.broadcast(wanted.select("hour_ts", "d.*")), DELIVERY_KEYS)
+
+
+def redelivery_changes(views: DataFrame) -> DataFrame:
+    """Pages whose counts differ between the last two deliveries of an hour."""
+    rows = last_two_rows(views).select(*RAW_COLUMNS, "is_new").distinct()
+    counted = F.coalesce("count_views", F.lit(0))
+    return (rows.groupBy("hour_ts", "domain_code", "page_title")
+            .agg(F.sum(F.when(~F.col("is_new"), counted)).alias("old_views"),
+                 F.sum(F.when(F.col("is_new"), counted)).alias("new_views"))
             .where(~F.col("old_views").eqNullSafe(F.col("new_views"))))
 
 
 def dump_quality_report(views: DataFrame) -> DataFrame:
     """Validation counts per hour of its latest delivery, repeats kept.
 
-    Three reductions per delivery, each a map-side aggregate: null counts
-    over the raw rows, distinct rows, and distinct domains.  Keeping them
-    apart avoids the row expansion Spark needs for several distinct counts
-    in one aggregate.
+    Copies of each distinct row are counted once; every figure follows from
+    these counts.
     """
-    raw = views.groupBy(*DELIVERY_KEYS).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("page_title").isNull()).alias("null_titles"),
-        F.count_if(F.col("count_views").isNull()).alias("null_counts"),
-        F.count_if(F.col("total_response_size").isNull()).alias("null_sizes"),
-        F.count_if(F.col("count_views") > F.lit(2147483647)).alias("over_int32"),
-    )
-    distinct = (distinct_rows(views).groupBy(*DELIVERY_KEYS)
-                .agg(F.count(F.lit(1)).alias("distinct_rows")))
-    domains = (views.select(*DELIVERY_KEYS, "domain_code").distinct()
-               .groupBy(*DELIVERY_KEYS).agg(F.count(F.lit(1)).alias("domains")))
-    per_delivery = raw.join(distinct, DELIVERY_KEYS).join(domains, DELIVERY_KEYS)
-    out = keep_latest(per_delivery, views)
-    return out.select("hour_ts", *[F.col(c).cast("bigint").alias(c) for c in
-                                   ["rows", "distinct_rows", "null_titles", "null_counts",
-                                    "null_sizes", "over_int32", "domains"]])
+    copies = latest_rows(views).groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"))
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
+
+    return copies.groupBy("hour_ts").agg(
+        F.sum("copies").alias("rows"), F.count("*").alias("distinct_rows"),
+        total(F.col("page_title").isNull()).alias("null_titles"),
+        total(F.col("count_views").isNull()).alias("null_counts"),
+        total(F.col("total_response_size").isNull()).alias("null_sizes"),
+        total(F.col("count_views") > F.lit(2147483647)).alias("over_int32"),
+        F.count_distinct("domain_code").alias("domains"))
 
 
 def duplicate_dump_rows(views: DataFrame) -> DataFrame:

@@ -1,8 +1,6 @@
 """Traffic per domain and page over all current dump rows (not only the store).
 
-Each job reduces every delivery on its own key first and only then keeps
-the latest delivery per hour, so the join with the per-hour latest arrival
-meets one row per delivery and key, not raw rows.
+Each job reads the rows of every hour's latest delivery, identical rows once.
 """
 
 from __future__ import annotations
@@ -14,37 +12,27 @@ from pagetide.functions import calendar as cal
 from pagetide.operators import deliveries
 from pagetide.operators.trends import PAGE, views_or_zero
 
-_DK = deliveries.DELIVERY_KEYS
-
 
 def domain_hourly_totals(views: DataFrame) -> DataFrame:
     """Views, bytes, rows and null counts per (hour_ts, domain_code) of the
     latest delivery, identical rows once, exclusions not applied."""
-    per_delivery = (deliveries.distinct_rows(views)
-                    .groupBy(*_DK, "domain_code")
-                    .agg(F.sum(views_or_zero()).cast("bigint").alias("views"),
-                         F.sum(F.coalesce("total_response_size", F.lit(0)))
-                         .cast("bigint").alias("bytes"),
-                         F.count(F.lit(1)).cast("bigint").alias("pages"),
-                         F.count_if(F.col("count_views").isNull())
-                         .cast("bigint").alias("null_counts")))
-    return (deliveries.keep_latest(per_delivery, views)
-            .select("hour_ts", "domain_code", "views", "bytes", "pages", "null_counts"))
+    return (deliveries.current_rows(views)
+            .groupBy("hour_ts", "domain_code")
+            .agg(F.sum(views_or_zero()).cast("bigint").alias("views"),
+                 F.sum(F.coalesce("total_response_size", F.lit(0))).cast("bigint").alias("bytes"),
+                 F.count(F.lit(1)).cast("bigint").alias("pages"),
+                 F.count_if(F.col("count_views").isNull()).cast("bigint").alias("null_counts")))
 
 
 def domain_daily_bytes_per_view(views: DataFrame) -> DataFrame:
     """Daily views and bytes per domain over rows with a known, positive size,
     with the average bytes served per view."""
-    sized = deliveries.distinct_rows(views).where(
+    sized = deliveries.current_rows(views).where(
         F.col("count_views").isNotNull() & F.col("total_response_size").isNotNull()
         & (F.col("total_response_size") > 0))
-    per_delivery = (sized.groupBy(*_DK, "domain_code")
-                    .agg(F.sum("count_views").alias("views"),
-                         F.sum("total_response_size").alias("bytes")))
-    daily = (deliveries.keep_latest(per_delivery, views)
-             .groupBy(cal.view_date("hour_ts").alias("view_date"), "domain_code")
-             .agg(F.sum("views").cast("bigint").alias("views"),
-                  F.sum("bytes").cast("bigint").alias("bytes")))
+    daily = (sized.groupBy(cal.view_date("hour_ts").alias("view_date"), "domain_code")
+             .agg(F.sum("count_views").cast("bigint").alias("views"),
+                  F.sum("total_response_size").cast("bigint").alias("bytes")))
     return daily.withColumn("bytes_per_view",
                             F.when(F.col("views") != 0, F.col("bytes") / F.col("views")))
 
@@ -61,10 +49,8 @@ def domain_hour_of_day_profile(views: DataFrame) -> DataFrame:
 
 def page_first_last_seen(views: DataFrame) -> DataFrame:
     """First and last hour, number of hours and views of every page."""
-    per_delivery = (deliveries.distinct_rows(views)
-                    .groupBy(*_DK, *PAGE)
-                    .agg(F.sum(views_or_zero()).alias("views")))
-    hourly = deliveries.keep_latest(per_delivery, views)
+    hourly = (deliveries.current_rows(views).groupBy("hour_ts", *PAGE)
+              .agg(F.sum(views_or_zero()).alias("views")))
     return (hourly.groupBy(*PAGE)
             .agg(F.min("hour_ts").alias("first_hour"), F.max("hour_ts").alias("last_hour"),
                  F.count(F.lit(1)).cast("bigint").alias("hours"),
@@ -89,15 +75,13 @@ def store_coverage(views: DataFrame, store: DataFrame) -> DataFrame:
 def blacklist_match_report(views: DataFrame, pairs: DataFrame) -> DataFrame:
     """Rows, hours and views of current rows each exclusion pair removes.
 
-    Current rows are reduced per delivery and page first; only those pages
-    are then matched with the pairs, and entries that match nothing get 0.
+    Entries that match nothing get 0.
     """
-    per_delivery = (deliveries.distinct_rows(views)
-                    .join(pairs, PAGE, "left_semi")
-                    .groupBy(*_DK, *PAGE)
-                    .agg(F.count(F.lit(1)).alias("rows"), F.sum(views_or_zero()).alias("views")))
-    hit = (deliveries.keep_latest(per_delivery, views)
-           .groupBy(*PAGE)
+    hourly = (deliveries.distinct_rows(deliveries.latest_rows(views)
+                                       .join(pairs, PAGE, "left_semi"))
+              .groupBy("hour_ts", *PAGE)
+              .agg(F.count(F.lit(1)).alias("rows"), F.sum(views_or_zero()).alias("views")))
+    hit = (hourly.groupBy(*PAGE)
            .agg(F.sum("rows").cast("bigint").alias("matched_rows"),
                 F.count(F.lit(1)).cast("bigint").alias("matched_hours"),
                 F.sum("views").cast("bigint").alias("matched_views")))

@@ -2,19 +2,14 @@
 
 Plan shape (checked with ``explain``):
 
-1. The exclusion list is cleaned to distinct usable pairs and removed with
-   a left anti join.  It is broadcast only after its row count is checked;
-   beyond the bound Spark's own join choice (sort-merge) takes over.
-2. Identical rows are removed with a distinct aggregate; its map-side half
-   folds a row repeated many times into one row per task before anything is
-   shuffled.
-3. Pages are numbered within each delivery and domain and cut at ``n``.
-   Because the cut is a literal, Catalyst plans a ``WindowGroupLimit`` on
-   both sides of the shuffle: every task keeps at most ``n`` rows per
-   (hour, delivery, domain) before the exchange, so a domain holding a large
-   share of the rows cannot flood one reducer.
-4. The ranked rows (store-sized) are joined with the one-row-per-hour table
-   of latest deliveries.
+1. Rows of replaced deliveries go inside the scan's tasks, through a broadcast
+   table of one row per hour.
+2. Exclusion pairs are removed with a left anti join, which Spark broadcasts
+   while they fit its own limit.
+3. Each task cuts its rows to the top ``n`` distinct ones per hour and domain
+   before anything is shuffled.  The cut uses a dense rank over all columns of
+   the order, so identical rows share a place and none is lost to a repeat.
+4. Behind the one shuffle, repeats are removed and the rest is numbered.
 
 Each delivery is ranked alone, which is also what a streaming ingest that
 sees one file at a time computes, so batch and stream agree by construction.
@@ -32,9 +27,6 @@ from pagetide.schemas import STORE_COLUMNS
 # Default depth of the page store: pages kept per hour and domain.
 STORE_DEPTH = 25
 
-# Largest exclusion list that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def usable_pairs(blacklist: DataFrame) -> DataFrame:
     """Distinct (domain_code, page_title) pairs with both fields present,
@@ -44,25 +36,13 @@ def usable_pairs(blacklist: DataFrame) -> DataFrame:
             .distinct())
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when the side is proven to hold at most ``max_rows``.
-
-    The check reads at most ``max_rows + 1`` rows; a larger side is left to
-    Spark's planner, which then shuffles both sides.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def drop_blacklisted(views: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Remove rows whose (domain_code, page_title) equals an exclusion pair.
 
     Matching is exact and case-sensitive; a null never matches; repeated or
     unmatched entries have no effect.
     """
-    pairs = broadcast_if_small(usable_pairs(blacklist))
-    return views.join(pairs, ["domain_code", "page_title"], "left_anti")
+    return views.join(usable_pairs(blacklist), ["domain_code", "page_title"], "left_anti")
 
 
 def page_order() -> list[Column]:
@@ -76,10 +56,10 @@ def rank_deliveries(views: DataFrame, blacklist: DataFrame, n: int = STORE_DEPTH
     """Top ``n`` distinct, non-excluded rows per (hour_ts, landed_at, domain_code),
     numbered from 1 in ``rank``.  Every delivery is ranked alone."""
     kept = drop_blacklisted(views.select(*deliveries.RAW_COLUMNS), blacklist)
-    rows = kept.distinct()
     w = Window.partitionBy("hour_ts", "landed_at", "domain_code").orderBy(*page_order())
-    return (rows.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= F.lit(n)))
+    cut = (kept.withColumn("place", F.dense_rank().over(w))
+           .where(F.col("place") <= F.lit(n)).drop("place"))
+    return cut.distinct().withColumn("rank", F.row_number().over(w))
 
 
 def stamp_hour(df: DataFrame) -> DataFrame:
@@ -90,7 +70,7 @@ def stamp_hour(df: DataFrame) -> DataFrame:
 def hourly_page_ranks(views: DataFrame, blacklist: DataFrame, n: int = 100) -> DataFrame:
     """Rank every non-excluded page of each hour's latest delivery within its
     domain, keeping ranks up to ``n``."""
-    ranked = deliveries.keep_latest(rank_deliveries(views, blacklist, n), views)
+    ranked = rank_deliveries(deliveries.latest_rows(views), blacklist, n)
     return ranked.select("hour_ts", "domain_code", F.col("rank").cast("int").alias("rank"),
                          "page_title", "count_views", "total_response_size")
 
@@ -99,7 +79,7 @@ def top_pages_per_hour(views: DataFrame, blacklist: DataFrame,
                        n: int = STORE_DEPTH) -> DataFrame:
     """Store rows: each hour's latest delivery, identical rows once, exclusions
     removed, top ``n`` per (hour_ts, domain_code), stamped with calendar columns."""
-    ranked = deliveries.keep_latest(rank_deliveries(views, blacklist, n), views)
+    ranked = rank_deliveries(deliveries.latest_rows(views), blacklist, n)
     ranked = ranked.withColumn("rank", F.col("rank").cast("int"))
     return stamp_hour(ranked).select(*STORE_COLUMNS)
 
@@ -113,21 +93,12 @@ def redelivery_store_impact(views: DataFrame, blacklist: DataFrame,
     correction), ``left`` (stored only before) and ``moved`` (stored in both
     at different ranks).  Unchanged pages are omitted.
     """
-    ranked = rank_deliveries(views, blacklist, n)
-    pairs = deliveries.last_two_deliveries(views)
-    keys = ["hour_ts", "domain_code", "page_title"]
-
-    def side(at: str, name: str) -> DataFrame:
-        return (ranked.join(pairs.select("hour_ts", F.col(at).alias("landed_at")),
-                            deliveries.DELIVERY_KEYS, "inner")
-                .groupBy(*keys).agg(F.min("rank").cast("int").alias(name)))
-
-    new = side("new_at", "new_rank").alias("n")
-    old = side("old_at", "old_rank").alias("o")
-    cond = [F.col(f"n.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys]
-    out = new.join(old, cond, "full_outer").select(
-        *[F.coalesce(F.col(f"n.{k}"), F.col(f"o.{k}")).alias(k) for k in keys],
-        F.col("o.old_rank"), F.col("n.new_rank"))
+    is_new = F.col("landed_at") == F.col("new_at")
+    ranked = (rank_deliveries(deliveries.last_two_rows(views), blacklist, n)
+              .join(F.broadcast(deliveries.last_two_deliveries(views)), "hour_ts"))
+    out = ranked.groupBy("hour_ts", "domain_code", "page_title").agg(
+        F.min(F.when(~is_new, F.col("rank"))).cast("int").alias("old_rank"),
+        F.min(F.when(is_new, F.col("rank"))).cast("int").alias("new_rank"))
     change = (F.when(F.col("old_rank").isNull(), F.lit("entered"))
               .when(F.col("new_rank").isNull(), F.lit("left"))
               .when(F.col("old_rank") != F.col("new_rank"), F.lit("moved")))

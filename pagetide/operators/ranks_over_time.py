@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagetide.functions import calendar as cal
 from pagetide.operators.trends import PAGE, views_or_zero
 
 
@@ -47,10 +48,8 @@ def top_rank_streaks(store: DataFrame) -> DataFrame:
     """
     per_hour = store.groupBy("hour_ts", *PAGE).agg(
         F.sum(views_or_zero()).alias("views"), F.min("rank").alias("best_rank"))
-    hour_no = F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                               F.col("hour_ts"))
     w = Window.partitionBy(*PAGE).orderBy("hour_ts")
-    islands = per_hour.withColumn("run", hour_no - F.row_number().over(w))
+    islands = per_hour.withColumn("run", cal.hour_number("hour_ts") - F.row_number().over(w))
     return (islands.groupBy(*PAGE, "run")
             .agg(F.min("hour_ts").alias("start_hour"), F.max("hour_ts").alias("end_hour"),
                  F.count(F.lit(1)).cast("bigint").alias("hours"),
@@ -66,3 +65,27 @@ def first_seen_in_store(store: DataFrame) -> DataFrame:
             .select(*PAGE, F.col("f.hour_ts").alias("first_hour"),
                     F.col("f.rank").cast("int").alias("first_rank"),
                     F.col("f.count_views").alias("first_views")))
+
+
+def rank_volatility(store: DataFrame) -> DataFrame:
+    """Per domain and day: hours that can be compared with the one before, and the
+    mean number of pages that entered and moved in them.
+
+    Midnight is compared with 23:00 of the day before.
+    """
+    best = best_rank_per_hour(store)
+    later = best.select((F.col("hour_ts") + _hour()).alias("hour_ts"), *PAGE,
+                        F.col("rank").alias("before"))
+    keys = ["hour_ts", *PAGE]
+    c, p = best.alias("c"), later.alias("p")
+    moved = (c.join(p, [F.col(f"c.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys], "left")
+             .groupBy("c.hour_ts", "c.domain_code")
+             .agg(F.count_if(F.col("before").isNull()).alias("entered"),
+                  F.count_if(F.col("before") != F.col("rank")).alias("moved")))
+    follows = (later.select("hour_ts", "domain_code").distinct()
+               .withColumn("compared", F.lit(True)))
+    hours = moved.join(follows, ["hour_ts", "domain_code"], "left")
+    return hours.groupBy(cal.view_date("hour_ts").alias("view_date"), "domain_code").agg(
+        F.count("compared").alias("compared_hours"),
+        F.avg(F.when(F.col("compared"), F.col("entered"))).alias("avg_entered"),
+        F.avg(F.when(F.col("compared"), F.col("moved"))).alias("avg_moved"))

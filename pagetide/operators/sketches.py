@@ -1,8 +1,7 @@
 """One-pass approximate summaries of the current dump rows.
 
-Sketches are built per delivery (one small binary per delivery and key),
-the latest delivery of each hour is kept, and the sketches are merged per
-output key.  Nothing but sketches crosses the shuffle.
+Tasks build one sketch per output key from their own rows; the sketches meet
+after the shuffle.
 """
 
 from __future__ import annotations
@@ -14,8 +13,6 @@ from pagetide.functions import calendar as cal
 from pagetide.operators import deliveries
 from pagetide.operators.trends import PAGE, views_or_zero
 
-_DK = deliveries.DELIVERY_KEYS
-
 # Theta sketch size (log2 of nominal entries).  Below 2**14 distinct values
 # a Theta sketch keeps every hash, so the estimate is the exact count; above
 # it the relative standard error is about 1 / sqrt(2**14) = 0.8%.
@@ -27,47 +24,36 @@ KLL_K = 2000
 
 
 def approx_distinct_pages_per_domain_day(views: DataFrame) -> DataFrame:
-    """Estimated distinct non-null titles per (view_date, domain_code)."""
-    per_delivery = (views.where(F.col("page_title").isNotNull())
-                    .groupBy(*_DK, "domain_code")
-                    .agg(F.theta_sketch_agg("page_title", THETA_LG_NOMINAL_ENTRIES)
-                         .alias("sketch")))
-    kept = deliveries.keep_latest(per_delivery, views)
-    return (kept.groupBy(cal.view_date("hour_ts").alias("view_date"), "domain_code")
-            .agg(F.theta_union_agg("sketch", THETA_LG_NOMINAL_ENTRIES).alias("u"))
+    """Estimated distinct non-null titles per (view_date, domain_code); 0 where
+    a domain's day has none."""
+    return (deliveries.latest_rows(views)
+            .groupBy(cal.view_date("hour_ts").alias("view_date"), "domain_code")
+            .agg(F.theta_sketch_agg("page_title", THETA_LG_NOMINAL_ENTRIES).alias("sketch"))
             .select("view_date", "domain_code",
-                    F.theta_sketch_estimate("u").cast("bigint").alias("pages")))
+                    F.theta_sketch_estimate("sketch").cast("bigint").alias("pages")))
 
 
 def approx_view_percentiles(views: DataFrame, k: int = KLL_K) -> DataFrame:
     """Exact row count and estimated median, 90th and 99th percentile of
     hourly counts per domain (identical rows once, null counts left out)."""
-    rows = deliveries.distinct_rows(views).where(F.col("count_views").isNotNull())
-    per_delivery = (rows.groupBy(*_DK, "domain_code")
-                    .agg(F.count(F.lit(1)).alias("n"),
-                         F.kll_sketch_agg_bigint("count_views", k).alias("sketch")))
-    kept = deliveries.keep_latest(per_delivery, views)
-    merged = (kept.groupBy("domain_code")
-              .agg(F.sum("n").cast("bigint").alias("n"),
-                   F.kll_merge_agg_bigint("sketch", k).alias("sketch")))
+    per_domain = (deliveries.current_rows(views).where(F.col("count_views").isNotNull())
+                  .groupBy("domain_code")
+                  .agg(F.count(F.lit(1)).cast("bigint").alias("n"),
+                       F.kll_sketch_agg_bigint("count_views", k).alias("sketch")))
     q = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(p)).cast("bigint") for p in
          (0.5, 0.9, 0.99)]
-    return merged.select("domain_code", "n", q[0].alias("p50"), q[1].alias("p90"),
-                         q[2].alias("p99"))
+    return per_domain.select("domain_code", "n", q[0].alias("p50"), q[1].alias("p90"),
+                             q[2].alias("p99"))
 
 
 def heavy_hitters(views: DataFrame, share: float = 0.001) -> DataFrame:
     """Pages holding at least ``share`` of their domain's views.
 
-    Page totals are exact map-side-combined sums (one row per page and task
-    crosses the shuffle); each domain's total comes from those sums, so the
-    data is read once.  Exact totals meet any heavy-hitter error bound.
+    Page totals are exact sums, combined in each task before the shuffle, so
+    they meet any heavy-hitter error bound.  A domain's total comes from them.
     """
-    per_delivery = (deliveries.distinct_rows(views)
-                    .groupBy(*_DK, *PAGE)
-                    .agg(F.sum(views_or_zero()).alias("views")))
-    pages = (deliveries.keep_latest(per_delivery, views)
-             .groupBy(*PAGE).agg(F.sum("views").cast("bigint").alias("views")))
+    pages = (deliveries.current_rows(views)
+             .groupBy(*PAGE).agg(F.sum(views_or_zero()).cast("bigint").alias("views")))
     domain_total = pages.groupBy("domain_code").agg(F.sum("views").alias("total"))
     return (pages.join(domain_total, "domain_code")
             .where(F.col("views") >= F.lit(share) * F.col("total"))

@@ -11,8 +11,6 @@ series and never a whole hot domain.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,6 +81,15 @@ def variation_order(keys: list[str], order_col: str) -> list[Column]:
     return [F.desc_nulls_last("variation"), *[F.asc(k) for k in keys], F.asc(order_col)]
 
 
+def order_trend(trend: DataFrame, keys: list[str], by: str = "variation") -> DataFrame:
+    """The whole trend sorted by largest rise, or by day with ``by="view_date"``."""
+    if by == "variation":
+        return trend.orderBy(*variation_order(keys, "view_date"))
+    if by == "view_date":
+        return trend.orderBy("view_date", *keys)
+    raise ValueError(f"unknown order {by!r}")
+
+
 def running_spreads(daily: DataFrame) -> DataFrame:
     """Distinct running extremes per page over its totals ordered ascending.
 
@@ -146,39 +153,28 @@ def spike_scores(daily: DataFrame, threshold: float = 3.0, days: int = 7,
     return out.where(F.col("score") >= F.lit(threshold))
 
 
-def smoothing_depth(alpha: float, tolerance: float = 1e-18) -> int:
-    """Rows of history whose weight in an exponential smoother exceeds ``tolerance``.
-
-    Older rows weigh less than ``(1 - alpha) ** depth``, below double precision
-    relative to the result, so the recurrence can start there without changing
-    any printed digit while bounding the work per row.
-    """
-    if not 0 < alpha <= 1:
-        raise ValueError("alpha must lie in (0, 1]")
-    if alpha == 1:
-        return 1
-    return max(2, int(math.ceil(math.log(tolerance) / math.log(1 - alpha))) + 1)
-
-
 def smoothed_series(daily: DataFrame, alpha: float = 0.3,
                     keys: list[str] | None = None) -> DataFrame:
     """Exponential smoothing over each key's observed days: the first day keeps
     its total, each later day is ``alpha * views + (1 - alpha) * previous``.
 
-    The recurrence is folded JVM-side over the trailing rows that still carry
-    weight (see :func:`smoothing_depth`), so no series goes through Python.
+    Each series is gathered, one entry per day, and folded once from its start.
     """
     keys = keys or PAGE
-    depth = smoothing_depth(alpha)
-    w = Window.partitionBy(*keys).orderBy("view_date").rowsBetween(-(depth - 1), 0)
-    hist = F.collect_list(F.col("views").cast("double")).over(w)
-    a = F.lit(float(alpha))
-    b = F.lit(1.0 - float(alpha))
-    folded = F.aggregate(F.slice(F.col("_hist"), 2, depth), F.element_at(F.col("_hist"), 1),
-                         lambda acc, x: a * x + b * acc)
-    return (daily.withColumn("_hist", hist)
-            .withColumn("smoothed", folded)
-            .drop("_hist"))
+    day = "struct<view_date:date,views:bigint,smoothed:double>"
+
+    def add(done: Column, today: Column) -> Column:
+        views = today["views"].cast("double")
+        smoothed = F.coalesce(views * alpha + F.get(done, F.size(done) - 1)["smoothed"]
+                              * (1.0 - alpha), views)
+        return F.concat(done, F.array(F.struct(
+            today["view_date"].alias("view_date"), today["views"].alias("views"),
+            smoothed.alias("smoothed"))))
+
+    series = daily.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("view_date", "views"))).alias("days"))
+    folded = F.aggregate("days", F.array().cast(f"array<{day}>"), add)
+    return series.select(*keys, F.inline(folded))
 
 
 def bucket_views(store: DataFrame, grain: str, keys: list[str], days: int = 3) -> DataFrame:
@@ -195,3 +191,55 @@ def bucket_views(store: DataFrame, grain: str, keys: list[str], days: int = 3) -
     else:
         raise ValueError(f"unknown grain {grain!r}")
     return totals(store.withColumn("bucket", bucket), [*keys, "bucket"])
+
+
+def domain_digest(daily: DataFrame) -> DataFrame:
+    """One row per domain and day: views, pages, the most viewed page, and the
+    pages that gained and lost the most since the day before.
+
+    A page without a total on both days has no change.  Ties go to the first
+    title in binary order, a missing title last.
+    """
+    previous = daily.select(F.date_add("view_date", 1).alias("view_date"), *PAGE,
+                            F.col("views").alias("before"))
+    d, p = daily.alias("d"), previous.alias("p")
+    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ("view_date", *PAGE)]
+    pages = (d.join(p, same, "left")
+             .select("d.*", (F.col("views") - F.col("before")).alias("change")))
+
+    def first(value: Column) -> Column:
+        """The smallest value, with its page."""
+        title = F.col("page_title")
+        return F.min(F.when(value.isNotNull(), F.struct(
+            value.alias("value"), title.isNull().alias("untitled"), title.alias("title"))))
+
+    change = F.col("change")
+    return pages.groupBy("view_date", "domain_code").agg(
+        F.sum("views").alias("views"), F.count(F.lit(1)).alias("pages"),
+        first(-F.col("views")).alias("top"), first(F.when(change > 0, -change)).alias("up"),
+        first(F.when(change < 0, change)).alias("down")).select(
+        "view_date", "domain_code", "views", "pages",
+        F.col("top.title").alias("top_page"), (-F.col("top.value")).alias("top_views"),
+        F.col("up.title").alias("riser"), (-F.col("up.value")).alias("rise"),
+        F.col("down.title").alias("faller"), F.col("down.value").alias("fall"))
+
+
+def title_word_increase(store: DataFrame, in_period: Column) -> DataFrame:
+    """Per title word: pages, daily views on the period's days and on all others,
+    and the increase.  Words stand between ``:`` and ``_``, in lower case."""
+    rows = store.select(*PAGE, "view_date", views_or_zero().alias("views"),
+                        in_period.alias("inside"))
+    days = rows.select("view_date", "inside").distinct().agg(
+        F.count_if("inside").alias("days_in"), F.count_if(~F.col("inside")).alias("days_out"))
+    pages = rows.groupBy(*PAGE).agg(
+        F.sum(F.when(F.col("inside"), F.col("views")).otherwise(0)).alias("views_in"),
+        F.sum(F.when(F.col("inside"), 0).otherwise(F.col("views"))).alias("views_out"))
+    words = F.array_distinct(F.filter(F.split(F.lower("page_title"), "[:_]"), lambda w: w != ""))
+    totals_ = (pages.withColumn("word", F.explode(words)).groupBy("word")
+               .agg(F.count(F.lit(1)).alias("pages"), F.sum("views_in").alias("views_in"),
+                    F.sum("views_out").alias("views_out")))
+    # A single row with the number of days goes to every word.
+    daily = totals_.join(F.broadcast(days)).select(
+        "word", "pages", F.try_divide("views_in", "days_in").alias("period_daily"),
+        F.try_divide("views_out", "days_out").alias("other_daily"))
+    return daily.withColumn("increase", F.col("period_daily") - F.col("other_daily"))

@@ -64,3 +64,12 @@ f AS (SELECT category, lower(regexp_replace(category, '^\s+|\s+$', '', 'g')) AS
       FROM names),
 c AS (SELECT *, count(*) OVER (PARTITION BY folded) AS n FROM f)
 SELECT category, folded, pages FROM c WHERE n > 1"""
+
+CATEGORY_SHARE_OF_DOMAIN_SQL = _W + """,
+h AS (SELECT d.view_date, d.domain_code, m.category, CAST(sum(d.views) AS BIGINT) AS views
+      FROM daily d LEFT JOIN members m
+        ON d.domain_code = m.domain_code AND d.page_title = m.page_title GROUP BY ALL),
+w AS (SELECT view_date, domain_code, CAST(sum(views) AS BIGINT) AS domain_views
+      FROM daily GROUP BY ALL)
+SELECT view_date, domain_code, category, views, domain_views,
+       views / nullif(domain_views, 0) AS share FROM h JOIN w USING (view_date, domain_code)"""

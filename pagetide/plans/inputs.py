@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetide import tables
 from pagetide.operators import ranking
+from pagetide.schemas import DELIVERY
+from pagetide.sources import store
 
 
 def views(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly dump rows as read with the dump's positional schema."""
-    return tables.read_table(spark, folder, tables.HOURLY_VIEWS)
+    """Hourly dump rows with the dump's positional schema and their arrival."""
+    return tables.read_table(spark, folder, tables.HOURLY_VIEWS, DELIVERY)
 
 
 def blacklist(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +25,9 @@ def page_categories(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, folder, tables.PAGE_CATEGORIES)
 
 
-def store_rows(spark: SparkSession, folder: str, n: int = ranking.STORE_DEPTH) -> DataFrame:
-    """Store rows built from the dump rows: latest delivery per hour, identical
-    rows once, exclusions removed, top ``n`` per hour and domain."""
-    return ranking.top_pages_per_hour(views(spark, folder), blacklist(spark, folder), n)
+def store_rows(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
+    """Store rows: read from a written store where a path is given, otherwise
+    built from the dump rows."""
+    if store_path is not None:
+        return store.scan_store(spark, store_path)
+    return ranking.top_pages_per_hour(views(spark, folder), blacklist(spark, folder))

@@ -92,3 +92,11 @@ c AS (SELECT hour_ts, strftime(hour_ts, '%Y') AS year, strftime(hour_ts, '%m') A
              CAST(hour_ts AS DATE) AS view_date FROM d)
 SELECT * FROM c
 WHERE (year, month, day, hour) NOT IN (SELECT (year, month, day, hour) FROM loaded_hours)"""
+
+LOAD_REQUESTED_RANGE_SQL = "SELECT * FROM (" + INGEST_LANDED_DUMP_FILES_SQL + """)
+WHERE hour_ts IN (SELECT hour_ts FROM (""" + PENDING_HOURS_SQL + "))"
+
+REFRESH_STALE_HOURS_SQL = STORE_ROWS_SQL + """ JOIN (
+  SELECT year, month, day, hour, max(written_at) AS written_at FROM loaded_hours GROUP BY ALL) w
+USING (year, month, day, hour) JOIN latest USING (hour_ts)
+WHERE latest.landed_at > w.written_at"""

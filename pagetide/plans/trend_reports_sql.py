@@ -227,3 +227,70 @@ WITH pairs AS (
   FROM hourly_views WHERE page_title IS NOT NULL),
 c AS (SELECT *, count(*) OVER (PARTITION BY domain_code, title_key) AS variants FROM pairs)
 SELECT domain_code, page_title, title_key, variants FROM c WHERE variants > 1"""
+
+VIEW_SWINGS_BY_GRAIN_SQL = "WITH " + STORE_CTES + """,
+s AS (SELECT *, coalesce(count_views, 0) AS views FROM store WHERE contains(domain_code, 'fr')),
+b AS (
+  SELECT 'hour' AS grain, domain_code, page_title, hour_ts AS bucket, views FROM s
+  UNION ALL SELECT 'day', domain_code, page_title, view_date, views FROM s
+  UNION ALL SELECT 'days', domain_code, page_title, DATE '1970-01-01'
+    + CAST(3 * (date_diff('day', DATE '1970-01-01', view_date) // 3) AS INTEGER), views FROM s
+  UNION ALL SELECT 'week', domain_code, page_title, date_trunc('week', view_date), views FROM s),
+t AS (SELECT grain, domain_code, page_title, bucket, CAST(sum(views) AS BIGINT) AS v
+      FROM b GROUP BY ALL)
+SELECT grain, domain_code, page_title, min(v) AS min_views, max(v) AS max_views,
+       max(v) - min(v) AS spread
+FROM t GROUP BY grain, domain_code, page_title"""
+
+DOMAIN_RANK_VOLATILITY_SQL = "WITH " + STORE_CTES + """,
+p AS (SELECT hour_ts, view_date, domain_code, page_title, min(rank) AS rank
+      FROM store GROUP BY ALL),
+h AS (SELECT DISTINCT hour_ts, view_date, domain_code FROM p),
+c AS (SELECT h.* FROM h JOIN h AS b
+      ON b.domain_code = h.domain_code AND b.hour_ts = h.hour_ts - INTERVAL 1 HOUR),
+m AS (
+  SELECT c.view_date, c.domain_code, c.hour_ts,
+         count(*) FILTER (WHERE b.rank IS NULL) AS entered,
+         count(*) FILTER (WHERE b.rank <> p.rank) AS moved
+  FROM c JOIN p ON p.domain_code = c.domain_code AND p.hour_ts = c.hour_ts
+  LEFT JOIN p AS b ON b.domain_code = p.domain_code AND b.hour_ts = p.hour_ts - INTERVAL 1 HOUR
+    AND b.page_title IS NOT DISTINCT FROM p.page_title
+  GROUP BY ALL),
+d AS (SELECT DISTINCT view_date, domain_code FROM h)
+SELECT d.view_date, d.domain_code, count(m.hour_ts) AS compared_hours,
+       avg(m.entered) AS avg_entered, avg(m.moved) AS avg_moved
+FROM d LEFT JOIN m ON m.view_date = d.view_date AND m.domain_code = d.domain_code
+GROUP BY d.view_date, d.domain_code"""
+
+DAILY_DOMAIN_DIGEST_SQL = _W + """,
+c AS (SELECT d.*, d.views - b.views AS change FROM daily d LEFT JOIN daily b
+      ON b.domain_code = d.domain_code AND b.page_title IS NOT DISTINCT FROM d.page_title
+      AND b.view_date = d.view_date - 1),
+r AS (SELECT *,
+  row_number() OVER (w ORDER BY views DESC, page_title NULLS LAST) AS top,
+  row_number() OVER (w ORDER BY change DESC NULLS LAST, page_title NULLS LAST) AS up,
+  row_number() OVER (w ORDER BY change NULLS LAST, page_title NULLS LAST) AS down
+  FROM c WINDOW w AS (PARTITION BY view_date, domain_code))
+SELECT view_date, domain_code, CAST(sum(views) AS BIGINT) AS views, count(*) AS pages,
+  max(page_title) FILTER (WHERE top = 1) AS top_page, max(views) FILTER (WHERE top = 1) AS top_views,
+  max(page_title) FILTER (WHERE up = 1 AND change > 0) AS riser,
+  max(change) FILTER (WHERE up = 1 AND change > 0) AS rise,
+  max(page_title) FILTER (WHERE down = 1 AND change < 0) AS faller,
+  max(change) FILTER (WHERE down = 1 AND change < 0) AS fall
+FROM r GROUP BY view_date, domain_code"""
+
+EVENT_SUBJECT_WORDS_SQL = "WITH " + STORE_CTES + """,
+s AS (SELECT *, coalesce(count_views, 0) AS views,
+        view_date BETWEEN DATE '2031-03-12' AND DATE '2031-03-15' AS inside
+      FROM store WHERE contains(domain_code, 'fr')),
+n AS (SELECT count(DISTINCT view_date) FILTER (WHERE inside) AS days_in,
+             count(DISTINCT view_date) FILTER (WHERE NOT inside) AS days_out FROM s),
+w AS (SELECT s.*, unnest(list_distinct(list_filter(
+        regexp_split_to_array(lower(page_title), '[:_]'), lambda x: x <> ''))) AS word FROM s),
+t AS (SELECT word, count(DISTINCT (domain_code, page_title)) AS pages,
+             coalesce(sum(views) FILTER (WHERE inside), 0) AS v_in,
+             coalesce(sum(views) FILTER (WHERE NOT inside), 0) AS v_out FROM w GROUP BY word)
+SELECT word, pages, v_in / nullif(days_in, 0) AS period_daily,
+       v_out / nullif(days_out, 0) AS other_daily,
+       v_in / nullif(days_in, 0) - v_out / nullif(days_out, 0) AS increase
+FROM t, n"""

@@ -27,6 +27,9 @@ VIEWS = StructType([
     StructField("total_response_size", LongType(), True),
 ])
 
+# Typed page-view rows with the arrival of the delivery they came in.
+DELIVERY = StructType(VIEWS.fields + [StructField("landed_at", TimestampNTZType(), True)])
+
 # Positional schema of the exclusion list.
 BLACKLIST = StructType([
     StructField("domain_code", StringType(), True),

@@ -84,6 +84,12 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def write_quarantine(bad: DataFrame, path: str) -> None:
+    """Write bad lines in one folder per file, replacing those of the same files."""
+    (bad.repartition("file_name").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(path))
+
+
 def scan_dump_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Raw lines of gzip dump files as (file_name, line_no, line).
 

@@ -33,7 +33,11 @@ FETCH_STATUS = "hour_ts timestamp_ntz, file_name string, uri string, path string
 
 
 def _local(path: str) -> str:
-    return path[len("file://"):] if path.startswith("file://") else path
+    """The mounted folder behind a path; other storage is not written to."""
+    path = path.removeprefix("file://")
+    if "://" in path or path.startswith("file:"):
+        raise ValueError(f"dump files can only be fetched to a mounted folder, not {path}")
+    return path
 
 
 def _copy_one(uri: str, dest: str, timeout: float) -> tuple[str, int, str | None]:
@@ -44,6 +48,9 @@ def _copy_one(uri: str, dest: str, timeout: float) -> tuple[str, int, str | None
     try:
         with urllib.request.urlopen(uri, timeout=timeout) as src, open(tmp, "wb") as out:
             shutil.copyfileobj(src, out, length=1 << 20)
+            expected = src.headers.get("Content-Length")
+        if expected is not None and int(expected) != os.path.getsize(tmp):
+            return "failed", 0, f"{os.path.getsize(tmp)} of {expected} bytes arrived"
         os.replace(tmp, dest)
         return "fetched", os.path.getsize(dest), None
     except FileNotFoundError as err:

@@ -4,6 +4,10 @@ Writes use dynamic partition overwrite, so writing an hour replaces that
 hour and nothing else.  Each hour is written as one file sorted by domain
 and rank: the store keeps at most 25 rows per domain and hour, so an hour is
 small and one file per hour avoids a flood of tiny files.
+
+An hour that was processed but has no page left is stored as one row without a
+rank.  It replaces what the hour held before, marks the hour as loaded, and is
+left out when the store is read.
 """
 
 from __future__ import annotations
@@ -12,31 +16,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from pagetide.functions import calendar as cal
 from pagetide.schemas import STORE, STORE_COLUMNS, STORE_PARTITIONS
 
 HOUR_ORDER = ["view_date", "hour", "domain_code", "rank"]
 
 
+def _scan_with_empty_hours(spark: SparkSession, path: str) -> DataFrame:
+    return (spark.read.schema(STORE).option("basePath", path)
+            .parquet(path).select(*STORE_COLUMNS))
+
+
 def scan_store(spark: SparkSession, path: str) -> DataFrame:
     """Read stored hours with the store's explicit schema.
 
     The schema keeps the partition values as written (``hour`` stays a
     zero-padded string, ``view_date`` a date).
     """
-    return (spark.read.schema(STORE).option("basePath", path)
-            .parquet(path).select(*STORE_COLUMNS))
+    return _scan_with_empty_hours(spark, path).where(F.col("rank").isNotNull())
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return any(m in str(error) for m in ("PATH_NOT_FOUND", "Path does not exist",
+                                         "UNABLE_TO_INFER_SCHEMA"))
 
 
 def stored_hours(spark: SparkSession, path: str) -> DataFrame:
-    """Distinct (view_date, hour) partitions present in the store; empty when
+    """``hour_ts`` of each hour in the store, empty ones included; no rows when
     there is no store yet.  Any other read error surfaces."""
     try:
-        return scan_store(spark, path).select(*STORE_PARTITIONS).distinct()
+        days = _scan_with_empty_hours(spark, path).select(*STORE_PARTITIONS).distinct()
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) \
-                or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], "view_date date, hour string")
+        if is_missing(err):
+            return spark.createDataFrame([], "hour_ts timestamp_ntz")
         raise
+    day = F.col("view_date")
+    return days.select(F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day), F.col("hour").cast("int"), F.lit(0),
+        F.lit(0)).alias("hour_ts"))
 
 
 def order_by_domain_rank(rows: DataFrame) -> DataFrame:
@@ -44,33 +62,24 @@ def order_by_domain_rank(rows: DataFrame) -> DataFrame:
     return rows.repartition(*STORE_PARTITIONS).sortWithinPartitions(*HOUR_ORDER)
 
 
-def write_store(rows: DataFrame, path: str) -> None:
-    """Write store rows, replacing only the hours present in ``rows``."""
-    (order_by_domain_rank(rows.select(*STORE_COLUMNS)).write
+def write_store(rows: DataFrame, path: str, hours: DataFrame | None = None) -> None:
+    """Write store rows, replacing the hours they belong to and no others.
+
+    ``hours`` lists every hour that was processed (``hour_ts``), so that one
+    without rows is emptied.  ``rows`` is then read twice: pass rows that are
+    already written or checkpointed.
+    """
+    rows = rows.select(*STORE_COLUMNS)
+    if hours is not None:
+        emptied = (hours.select("hour_ts").distinct()
+                   .join(rows.select("hour_ts").distinct(), "hour_ts", "left_anti")
+                   .withColumns(cal.calendar_columns("hour_ts")))
+        rows = rows.unionByName(emptied, allowMissingColumns=True)
+    (order_by_domain_rank(rows).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*STORE_PARTITIONS).parquet(path))
 
 
-def pending_store_rows(spark: SparkSession, rows: DataFrame, path: str,
-                       force_hours: DataFrame | None = None) -> DataFrame:
-    """Rows of hours not yet in the store, plus hours listed in ``force_hours``
-    (a DataFrame with a ``hour_ts`` column)."""
-    loaded = stored_hours(spark, path)
-    pending = rows.join(loaded, STORE_PARTITIONS, "left_anti")
-    if force_hours is not None:
-        forced = rows.join(force_hours.select("hour_ts").distinct(), "hour_ts", "left_semi")
-        pending = pending.unionByName(forced).distinct()
-    return pending
-
-
-def load_store(spark: SparkSession, rows: DataFrame, path: str,
-               force_hours: DataFrame | None = None) -> DataFrame:
-    """Write the hours of ``rows`` that the store lacks (and forced hours),
-    leaving stored hours alone; returns the whole store."""
-    write_store(pending_store_rows(spark, rows, path, force_hours), path)
-    return scan_store(spark, path)
-
-
 # CSV export: RFC 4180 quoting, values written exactly (no trimming).
 CSV_OPTIONS = {
     "header": "true",
@@ -89,12 +98,15 @@ def scan_store_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def exported_hours(spark: SparkSession, path: str) -> DataFrame:
-    """Distinct (view_date, hour) folders already present in a CSV export."""
+    """``view_date`` and ``hour`` of the folders already in a CSV export.
+
+    Only partition columns are selected, so the text itself is not parsed.
+    """
     try:
-        return scan_store_csv(spark, path).select(*STORE_PARTITIONS).distinct()
+        return (spark.read.schema(STORE).option("basePath", path).format("csv").load(path)
+                .select(*STORE_PARTITIONS).distinct())
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) \
-                or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if is_missing(err):
             return spark.createDataFrame([], "view_date date, hour string")
         raise
 
@@ -106,9 +118,3 @@ def write_store_csv(spark: SparkSession, rows: DataFrame, path: str) -> DataFram
     (order_by_domain_rank(new.select(*STORE_COLUMNS)).write.mode("append")
      .options(**CSV_OPTIONS).partitionBy(*STORE_PARTITIONS).csv(path))
     return scan_store_csv(spark, path)
-
-
-def store_hour_filter(first_day: str, last_day: str) -> F.Column:
-    """Partition predicate on view_date, pruned to the matching folders."""
-    return F.col("view_date").between(F.lit(first_day).cast("date"),
-                                      F.lit(last_day).cast("date"))

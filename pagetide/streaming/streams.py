@@ -6,17 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
 from pyspark.sql.utils import AnalysisException
 
 from pagetide import tables
 from pagetide.functions import calendar as cal
 from pagetide.operators import deliveries, domains, ranking, ranks_over_time, trends
-from pagetide.schemas import STORE_COLUMNS, STORE_PARTITIONS, VIEWS
-from pagetide.sources import dumps, store
-
-# Schema of a landed delivery file of typed dump rows.
-DELIVERY = StructType(VIEWS.fields + [StructField("landed_at", TimestampNTZType(), True)])
+from pagetide.plans.loading import load_dump_lines
+from pagetide.schemas import DELIVERY, STORE_PARTITIONS
+from pagetide.sources import store
 
 # Number of page buckets of tables keyed by page.
 PAGE_BUCKETS = 64
@@ -44,27 +41,22 @@ def delivery_stream(spark: SparkSession, landing: str,
             .parquet(landing))
 
 
-def _read_or_none(spark: SparkSession, reader: Callable[[], DataFrame]) -> DataFrame | None:
+def _read_or_none(reader: Callable[[], DataFrame]) -> DataFrame | None:
     try:
         return reader()
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) \
-                or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if store.is_missing(err):
             return None
         raise
 
 
-def _batch_store_rows(batch: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Store rows of a batch: each delivery ranked alone, the batch's latest
-    delivery of each hour kept (batches arrive in landing order, so it is
-    also the latest so far)."""
-    ranked = deliveries.keep_latest(ranking.rank_deliveries(batch, blacklist), batch)
-    ranked = ranked.withColumn("rank", F.col("rank").cast("int"))
-    return ranking.stamp_hour(ranked).select(*STORE_COLUMNS)
-
-
-def _hours(rows: DataFrame) -> DataFrame:
-    return rows.select(*STORE_PARTITIONS).distinct()
+def _store_batch(batch: DataFrame, blacklist: DataFrame, store_path: str) -> DataFrame:
+    """Rank the batch's latest delivery of each hour and replace these hours in
+    the store.  Batches arrive in landing order, so it is the latest so far.
+    Returns the rows, checkpointed."""
+    rows = ranking.top_pages_per_hour(batch, blacklist).checkpoint(eager=True)
+    store.write_store(rows, store_path, batch.select("hour_ts").distinct())
+    return rows
 
 
 def stream_hourly_ingest(spark: SparkSession, landing: str, blacklist: DataFrame,
@@ -79,13 +71,12 @@ def stream_hourly_ingest(spark: SparkSession, landing: str, blacklist: DataFrame
     Returns the store.
     """
     tables.shared_dir(spark)
-    pairs = F.broadcast(ranking.usable_pairs(blacklist).checkpoint(eager=True))
+    pairs = ranking.usable_pairs(blacklist).checkpoint(eager=True)
 
     def batch_fn(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        rows = _batch_store_rows(batch, pairs).checkpoint(eager=True)
-        store.write_store(rows, store_path)
+        _store_batch(batch, pairs, store_path)
         if on_hours is not None:
             hours = (batch.select("hour_ts").distinct()
                      .withColumns(cal.calendar_columns("hour_ts")))
@@ -135,7 +126,7 @@ def stream_delivery_audit(spark: SparkSession, landing: str, log_path: str,
                .agg(F.count(F.lit(1)).alias("rows")))
         new = new.withColumns(cal.calendar_columns("hour_ts")).select(
             "hour_ts", "landed_at", "rows", "view_date", "hour")
-        old = _read_or_none(spark, lambda: spark.read.parquet(log_path))
+        old = _read_or_none(lambda: spark.read.schema(new.schema).parquet(log_path))
         if old is not None:
             old = old.join(new.select(*STORE_PARTITIONS).distinct(), STORE_PARTITIONS,
                            "left_semi").select(*new.columns)
@@ -234,59 +225,78 @@ def page_bucket() -> F.Column:
     return F.pmod(F.xxhash64("domain_code", "page_title"), F.lit(PAGE_BUCKETS)).cast("int")
 
 
-def _pages_in(rows: DataFrame, pages: DataFrame) -> DataFrame:
-    """Rows whose (domain_code, page_title) is among ``pages``, null titles matching."""
-    r, p = rows.alias("r"), pages.alias("p")
-    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"p.{c}")) for c in trends.PAGE]
-    return r.join(p, cond, "left_semi")
+def _same_page(left: str, right: str) -> list[F.Column]:
+    """Join condition on a page; null titles match."""
+    return [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in trends.PAGE]
+
 
+def _log_new_pages(rows: DataFrame, log_path: str, epoch: int) -> None:
+    """Log the pages that no earlier batch has logged, under this batch's number,
+    so that a batch run again replaces its own entries."""
+    pages = rows.select(*trends.PAGE).distinct()
+    logged = _read_or_none(lambda: rows.sparkSession.read.schema(
+        "domain_code string, page_title string, batch long").parquet(log_path))
+    if logged is not None:
+        pages = pages.alias("p").join(logged.where(F.col("batch") < epoch).alias("l"),
+                                      _same_page("p", "l"), "left_anti")
+    (pages.withColumn("batch", F.lit(epoch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(log_path))
 
-def _pages_not_in(rows: DataFrame, pages: DataFrame) -> DataFrame:
-    r, p = rows.alias("r"), pages.alias("p")
-    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"p.{c}")) for c in trends.PAGE]
-    return r.join(p, cond, "left_anti")
+
+def update_first_seen(rows: DataFrame, hours: DataFrame, store_path: str,
+                      first_path: str) -> None:
+    """Bring the table of first hours up to date after ``hours`` were rewritten
+    with ``rows``.
+
+    A page whose recorded first hour was rewritten is looked up in the store
+    again, as it may have left that hour.  All others only compare their
+    record with the new rows.  Buckets are rewritten whole; one without pages
+    keeps a row without an hour, which readers leave out.
+    """
+    spark = rows.sparkSession
+    fresh = ranks_over_time.first_seen_in_store(rows)
+    known = _read_or_none(lambda: spark.read.schema(
+        fresh.withColumn("bucket", F.lit(0)).schema).parquet(first_path))
+    if known is None:
+        known = spark.createDataFrame([], fresh.withColumn("bucket", F.lit(0)).schema)
+    doubtful = known.join(F.broadcast(hours), known["first_hour"] == hours["hour_ts"],
+                          "left_semi").checkpoint(eager=True)
+    again = store.scan_store(spark, store_path).alias("s").join(
+        doubtful.alias("d"), _same_page("s", "d"), "left_semi")
+    buckets = (fresh.select(page_bucket().alias("bucket")).union(doubtful.select("bucket"))
+               .distinct().checkpoint(eager=True))
+    kept = (known.join(F.broadcast(buckets), "bucket", "left_semi").alias("k")
+            .join(doubtful.alias("d"), _same_page("k", "d"), "left_anti").select(fresh.columns))
+    first = F.min(F.struct("first_hour", "first_rank", "first_views"))
+    updated = (kept.union(fresh).union(ranks_over_time.first_seen_in_store(again))
+               .groupBy(*trends.PAGE).agg(first.alias("f")).select(*trends.PAGE, "f.*")
+               .withColumn("bucket", page_bucket())
+               .unionByName(buckets, allowMissingColumns=True))
+    (updated.checkpoint(eager=True).repartition("bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(first_path))
 
 
 def stream_first_seen_in_store(spark: SparkSession, landing: str, blacklist: DataFrame,
-                               store_path: str, first_path: str, checkpoint: str) -> DataFrame:
+                               store_path: str, first_path: str, log_path: str,
+                               checkpoint: str) -> DataFrame:
     """Each page's first stored hour, kept current as files land.
 
-    The table is split into page buckets.  For each batch, the pages found in
-    the rewritten hours before or after the rewrite are looked up again in
-    the store, and their buckets are rewritten; so a late file for an earlier
-    hour moves ``first_hour`` back, a correction that removes a page's first
-    hour moves it forward, and a replayed batch changes nothing.
+    The log at ``log_path`` gets each page once, in the batch in which it first
+    entered the store, and is never revised.  The returned table is: a late or
+    corrected file can move a page's first hour or remove the page.
     """
     tables.shared_dir(spark)
-    pairs = F.broadcast(ranking.usable_pairs(blacklist).checkpoint(eager=True))
+    pairs = ranking.usable_pairs(blacklist).checkpoint(eager=True)
 
     def batch_fn(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        rows = _batch_store_rows(batch, pairs).checkpoint(eager=True)
-        pages = rows.select(*trends.PAGE)
-        old = _read_or_none(spark, lambda: store.scan_store(spark, store_path))
-        if old is not None:
-            hours = batch.select("hour_ts").distinct()
-            pages = pages.unionByName(old.join(hours, "hour_ts", "left_semi")
-                                      .select(*trends.PAGE))
-        touched = (pages.distinct().withColumn("bucket", page_bucket())
-                   .checkpoint(eager=True))
-        store.write_store(rows, store_path)
-        fresh = _pages_in(store.scan_store(spark, store_path), touched.select(*trends.PAGE))
-        updated = ranks_over_time.first_seen_in_store(fresh).withColumn("bucket", page_bucket())
-        existing = _read_or_none(spark, lambda: spark.read.parquet(first_path))
-        if existing is not None:
-            same_buckets = existing.join(touched.select("bucket").distinct(), "bucket",
-                                         "left_semi")
-            updated = updated.unionByName(
-                _pages_not_in(same_buckets, touched.select(*trends.PAGE)))
-        (updated.checkpoint(eager=True).repartition("bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .parquet(first_path))
+        rows = _store_batch(batch, pairs, store_path)
+        _log_new_pages(rows, log_path, epoch)
+        update_first_seen(rows, batch.select("hour_ts").distinct(), store_path, first_path)
 
     _run(spark, delivery_stream(spark, landing), checkpoint, batch_fn)
-    return (spark.read.parquet(first_path)
+    return (spark.read.parquet(first_path).where(F.col("first_hour").isNotNull())
             .select("domain_code", "page_title", "first_hour", "first_rank", "first_views"))
 
 
@@ -306,7 +316,7 @@ def stream_landed_dump_files(spark: SparkSession, landing: str, blacklist: DataF
     (partitioned by file), good ones through the store rules into the store.
     A file replayed after a restart rewrites its own partitions only."""
     tables.shared_dir(spark)
-    pairs = F.broadcast(ranking.usable_pairs(blacklist).checkpoint(eager=True))
+    pairs = ranking.usable_pairs(blacklist).checkpoint(eager=True)
 
     def batch_fn(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
@@ -315,15 +325,7 @@ def stream_landed_dump_files(spark: SparkSession, landing: str, blacklist: DataF
         lines = (batch.withColumn("_id", F.monotonically_increasing_id())
                  .withColumn("line_no", F.col("_id") - F.min("_id").over(w) + 1)
                  .select("file_name", "line_no", "line")).checkpoint(eager=True)
-        bad = dumps.quarantine_bad_lines(lines)
-        (bad.repartition("file_name").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("file_name")
-         .parquet(quarantine_path))
-        parsed = dumps.distinct_parsed(dumps.parse_dump_lines(lines)).withColumn(
-            "landed_at", F.lit(None).cast("timestamp_ntz"))
-        ranked = ranking.rank_deliveries(parsed, pairs).drop("landed_at")
-        ranked = ranked.withColumn("rank", F.col("rank").cast("int"))
-        store.write_store(ranking.stamp_hour(ranked).select(*STORE_COLUMNS), store_path)
+        load_dump_lines(lines, pairs, store_path, quarantine_path)
 
     _run(spark, raw_line_stream(spark, landing), checkpoint, batch_fn)
     return store.scan_store(spark, store_path)

@@ -7,7 +7,11 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 
-from pagetide.operators import models, sketches
+from pyspark.sql import functions as F
+
+from pagetide.operators import deliveries, models, sketches, trends
+from pagetide.plans import inputs
+from pagetide.plans import models as plans
 
 
 def _daily(spark, series: dict[str, list[int]], start=dt.date(2031, 3, 3)):
@@ -20,21 +24,33 @@ def _daily(spark, series: dict[str, list[int]], start=dt.date(2031, 3, 3)):
                                        "view_date date, views long")
 
 
-def test_forecast_matches_least_squares_line(spark):
+def test_forecast_is_a_least_squares_line_to_the_day_after_the_data(spark):
     series = {"Up": [1, 3, 5, 7, 9, 11, 13, 15, 17], "Flat": [4, None, 4, 4],
               "Once": [9], "Down": [10, 8, 6, 4, 2, 1, 0, 0]}
-    got = {r.page_title: r for r in models.view_forecast(_daily(spark, series), 7).collect()}
-    for title, values in series.items():
-        pts = [(i, v) for i, v in enumerate(values) if v is not None][-7:]
-        x = np.array([p[0] for p in pts], float)
-        y = np.array([p[1] for p in pts], float)
-        if len(pts) > 1:
-            slope, icpt = np.polyfit(x, y, 1)
-            expected = max(0.0, icpt + slope * (x[-1] + 1))
-        else:
+    daily = _daily(spark, series)
+    for history in (None, 7):
+        got = {r.page_title: r for r in models.view_forecast(daily, history).collect()}
+        for title, values in series.items():
+            pts = [(i, v) for i, v in enumerate(values) if v is not None][-(history or 0):]
+            x = np.array([p[0] for p in pts], float)
+            y = np.array([p[1] for p in pts], float)
             expected = y[0]
-        assert abs(got[title].forecast - expected) < 1e-6, title
-        assert got[title].history_days == len(pts)
+            if len(pts) > 1:
+                expected = max(0.0, np.polyval(np.polyfit(x, y, 1), 9))
+            assert abs(got[title].forecast - expected) < 1e-6, title
+            assert got[title].history_days == len(pts)
+            assert got[title].forecast_date == dt.date(2031, 3, 12)
+
+
+def test_smoothing_starts_at_the_first_day_however_long_ago(spark):
+    values = [10 ** 15] + [0] * 199
+    rows = trends.smoothed_series(_daily(spark, {"Old": values, "New": [5]})).collect()
+    old = {r.view_date: r.smoothed for r in rows if r.page_title == "Old"}
+    smoothed = float(values[0])
+    for i, v in enumerate(values):
+        smoothed = smoothed if i == 0 else 0.3 * v + 0.7 * smoothed
+        assert abs(old[dt.date(2031, 3, 3) + dt.timedelta(days=i)] - smoothed) <= 1e-12 * smoothed
+    assert [r.smoothed for r in rows if r.page_title == "New"] == [5.0]
 
 
 def test_change_points_find_a_level_shift_and_none_in_noise(spark):
@@ -61,16 +77,29 @@ def test_binary_segmentation_equals_exhaustive_best_single_split():
     assert models.binary_segmentation(x, penalty=1.0)[0] == best
 
 
-def test_comovement_matches_numpy_correlation(spark):
-    subject = [1, 5, 20, 40, 10, 2, 1, 1]
-    pages = {"Twin": [2, 9, 41, 80, 19, 5, 2, 2], "Anti": [40, 30, 5, 1, 10, 30, 40, 40],
-             "Sparse": [None, None, 10, None, None, None, None, 1]}
+def test_comovement_is_the_correlation_over_common_days(spark):
+    subject = [1, 5, 20, 40, 10, 2, 1, 1, None]
+    pages = {"Twin": [2, 9, 41, 80, 19, 5, 2, 2, 70], "Anti": [40, 30, 5, 1, None, 30, 40, 40, 1],
+             "Sparse": [None, None, 10, None, None, None, None, 1], "Flat": [3] * 8}
     daily = _daily(spark, pages)
     subj = _daily(spark, {"S": subject}).select("view_date", "views")
     got = {r.page_title: r.correlation for r in models.comovement(daily, subj, 10).collect()}
-    for title, values in pages.items():
-        x = np.array([0 if v is None else v for v in values], float)
-        assert abs(got[title] - np.corrcoef(x, np.array(subject, float))[0, 1]) < 1e-9
+    assert set(got) == {"Twin", "Anti"}
+    for title in got:
+        both = [(x, y) for x, y in zip(pages[title], subject) if None not in (x, y)]
+        assert abs(got[title] - np.corrcoef(*np.array(both, float).T)[0, 1]) < 1e-9
+
+
+def test_short_series_can_change_level(spark):
+    out = models.change_points(_daily(spark, {"Jump": [10, 11, 90, 91]})).collect()
+    assert [r.change_date for r in out] == [dt.date(2031, 3, 5)]
+
+
+def test_every_page_with_views_gets_a_cluster(spark, odd):
+    got = plans.page_traffic_clusters(spark, odd)
+    viewed = (deliveries.current_rows(inputs.views(spark, odd)).groupBy(*trends.PAGE)
+              .agg(F.sum("count_views").alias("v")).where("v > 0"))
+    assert got.count() == viewed.count()
 
 
 def test_clusters_separate_made_up_day_and_night_pages(spark):
@@ -94,8 +123,6 @@ def test_clusters_separate_made_up_day_and_night_pages(spark):
 
 
 def test_view_percentiles_lie_within_one_percent_of_rank(spark, sf001):
-    from pagetide.plans import inputs
-    from pagetide.operators import deliveries
     views = inputs.views(spark, sf001)
     got = sketches.approx_view_percentiles(views).toPandas().set_index("domain_code")
     cur = deliveries.current_rows(views).where("count_views is not null").select(
@@ -114,14 +141,11 @@ def test_view_percentiles_lie_within_one_percent_of_rank(spark, sf001):
 
 
 def test_distinct_page_estimate_is_exact_for_small_counts(spark, sf001):
-    from pagetide.plans import inputs
-    from pagetide.operators import deliveries
     views = inputs.views(spark, sf001)
     got = sketches.approx_distinct_pages_per_domain_day(views).toPandas()
     cur = deliveries.current_rows(views).toPandas()
     cur["view_date"] = pd.to_datetime(cur.hour_ts).dt.date
-    exact = cur.dropna(subset=["page_title"]).groupby(["view_date", "domain_code"]).page_title \
-        .nunique()
+    exact = cur.groupby(["view_date", "domain_code"]).page_title.nunique()
     merged = got.set_index(["view_date", "domain_code"]).pages
     assert len(merged) == len(exact)
     for k, v in exact.items():

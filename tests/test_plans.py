@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pagetide.plans import category_reports, inputs, trend_reports
+from pagetide.operators import ranking
+from pagetide.plans import category_reports, inputs, loading, trend_reports
 
 
 def _plan(df) -> str:
@@ -28,3 +29,21 @@ def test_domain_filter_reaches_the_scan(spark, sf001):
 def test_category_rank_cut_is_limited_before_the_shuffle(spark, sf001):
     plan = _plan(category_reports.top_categories_overall(spark, sf001))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_raw_rows_are_cut_before_the_first_shuffle(spark, sf001):
+    plan = _plan(inputs.store_rows(spark, sf001)).split("\n")
+    limit = max(i for i, line in enumerate(plan) if "WindowGroupLimit" in line)
+    shuffles = [i for i, line in enumerate(plan) if "Exchange hashpartitioning(hour_ts" in line]
+    # The plan is printed from the result down to the scan.
+    assert any(i < limit for i in shuffles)
+    assert not [line for line in plan[limit:] if "Exchange hashpartitioning" in line
+                and "count_views" in line]
+
+
+def test_stored_hours_are_dropped_before_ranking(spark, sf001):
+    stored = spark.sql("select timestamp_ntz'2031-03-03 00:00:00' as hour_ts")
+    pending = loading._lacking(inputs.views(spark, sf001), stored)
+    plan = _plan(ranking.top_pages_per_hour(pending, inputs.blacklist(spark, sf001))).split("\n")
+    joins = [i for i, line in enumerate(plan) if "LeftAnti" in line and "hour_ts" in line]
+    assert joins and min(joins) > min(i for i, line in enumerate(plan) if "Window [" in line)

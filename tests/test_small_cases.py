@@ -7,7 +7,16 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from pagetide.functions import pct_variation, title_key
-from pagetide.operators import ranking, trends
+from pagetide.functions.numbers import strict_long
+from pagetide.operators import (
+    categories,
+    deliveries,
+    ranking,
+    ranks_over_time,
+    sketches,
+    trends,
+)
+from pagetide.schemas import DELIVERY
 from pagetide.sources import dumps, requests
 
 T0 = dt.datetime(2031, 3, 3, 0, 0)
@@ -25,7 +34,8 @@ def test_hour_range_steps_until_the_end_is_reached_or_passed(spark):
          (4, "2031-03-03 02:00:00", "2031-03-03 02:00:00"),
          (5, "2031-03-03 05:00:00", "2031-03-03 02:00:00"),
          (6, "2031-03-03T00:00:00", "2031-03-03 02:00:00"),
-         (7, "2031-03-03 00:00:00", None)],
+         (7, "2031-03-03 00:00:00", None),
+         (8, "2031-03-03 00:59:60", "2031-03-03 02:00:00")],
         "request_id long, start_text string, end_text string")
     got = {}
     for r in requests.hour_range(reqs).collect():
@@ -141,3 +151,66 @@ def test_title_key_deletes_colons_and_underscores_then_lowers(spark):
                                 ("World-Cup",)], "page_title string")
     keys = [r.k for r in df.select(title_key("page_title").alias("k")).collect()]
     assert keys == ["worldcup", "worldcup", "catégorieworldcup", "world-cup"]
+
+
+def test_a_number_followed_by_a_line_end_is_no_number(spark):
+    df = spark.createDataFrame([("7\r",), ("7\n",), ("+7",)], "n string")
+    assert [r.v for r in df.select(strict_long("n").alias("v")).collect()] == [None, None, 7]
+
+
+def test_delivery_audit_rounds_early_arrivals_down(spark):
+    due = dt.datetime(2031, 3, 3, 1)
+    half = dt.timedelta(milliseconds=500)
+    rows = [(_ts(0), "fr", "A", 1, 0, due - half), (_ts(1), "fr", "A", 1, 0, _ts(4, 10)),
+            (_ts(1), "fr", "A", 1, 0, _ts(4, 10)), (_ts(1), "fr", "B", 1, 0, _ts(5, 0))]
+    out = {r.hour_ts.hour: r for r in deliveries.delivery_audit(
+        spark.createDataFrame(rows, DELIVERY)).collect()}
+    assert out[0].delay_minutes == -1 and not out[0].late and out[0].deliveries == 1
+    assert out[1].delay_minutes == 130 and out[1].deliveries == 2 and out[1].current_rows == 1
+
+
+def test_a_day_with_untitled_rows_only_has_no_pages(spark):
+    views = _views(spark, [(_ts(0), "fr", None, 5), (_ts(0), "en", "A", 5)])
+    got = {r.domain_code: r.pages for r in
+           sketches.approx_distinct_pages_per_domain_day(views).collect()}
+    assert got == {"fr": 0, "en": 1}
+
+
+def _stored(spark, rows):
+    """Store rows from (hour, page, rank, views) of one domain."""
+    return spark.createDataFrame(
+        [(T0 + dt.timedelta(hours=h), "fr", p, v, 0, r) for h, p, r, v in rows],
+        "hour_ts timestamp_ntz, domain_code string, page_title string, count_views long, "
+        "total_response_size long, rank int")
+
+
+RANKS = [(0, "A", 1, 9), (0, "B", 2, 5), (1, "B", 1, 8), (1, "C", 2, 2), (3, "A", 1, 4)]
+
+
+def test_rank_changes_streaks_and_first_hours(spark):
+    store = _stored(spark, RANKS)
+    changes = {(r.hour_ts.hour, r.page_title): (r.rank, r.prev_rank, r.change)
+               for r in ranks_over_time.hourly_rank_changes(store).collect()}
+    assert changes == {(0, "A"): (1, None, None), (0, "B"): (2, None, None), (1, "A"): (None, 1, None),
+                       (1, "B"): (1, 2, 1), (1, "C"): (2, None, None), (3, "A"): (1, None, None)}
+    streaks = sorted((r.page_title, r.start_hour.hour, r.hours, r.views, r.best_rank)
+                     for r in ranks_over_time.top_rank_streaks(store).collect())
+    assert streaks == [("A", 0, 1, 9, 1), ("A", 3, 1, 4, 1), ("B", 0, 2, 13, 1), ("C", 1, 1, 2, 2)]
+    first = sorted((r.page_title, r.first_hour.hour, r.first_rank, r.first_views)
+                   for r in ranks_over_time.first_seen_in_store(store).collect())
+    assert first == [("A", 0, 1, 9), ("B", 0, 2, 5), ("C", 1, 2, 2)]
+    day = ranks_over_time.rank_volatility(store).first()
+    assert (day.compared_hours, day.avg_entered, day.avg_moved) == (1, 1.0, 1.0)
+
+
+def test_category_ranks_share_places(spark):
+    store = _stored(spark, RANKS).withColumn("view_date", F.to_date("hour_ts"))
+    members = spark.createDataFrame(
+        [("fr", "A", "Ports"), ("fr", "B", "Towns"), ("fr", "C", "Towns"), ("fr", "B", "Ports")],
+        "domain_code string, page_title string, category string")
+    top = {r.category: (r.views, r["rank"]) for r in
+           categories.top_categories_per_day(store, members).collect()}
+    assert top == {"Ports": (26, 1), "Towns": (15, 2)}
+    shares = {r.category: round(r.share, 3) for r in
+              categories.category_shares(store, members.where("page_title <> 'A'")).collect()}
+    assert shares == {"Towns": 0.536, "Ports": 0.464, None: 0.464}

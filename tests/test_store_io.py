@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import gzip
+import io
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pagetide.plans import inputs, loading
-from pagetide.sources import store
+from pagetide.schemas import BLACKLIST, DELIVERY
+from pagetide.sources import blacklist as blacklist_source
+from pagetide.sources import fetch, store
 from tests.compare import assert_same_rows
 
 
@@ -76,13 +82,83 @@ def test_csv_export_round_trips_and_skips_exported_hours(spark, sf0001, scratch_
 def test_resume_writes_each_hour_once_across_restarts(spark, sf0001, scratch_dir):
     store_path = os.path.join(scratch_dir, "store")
     log_path = os.path.join(scratch_dir, "log")
+    views, blacklist = inputs.views(spark, sf0001), inputs.blacklist(spark, sf0001)
+    half = views.where(F.to_date("hour_ts") < F.lit("2031-03-10").cast("date"))
+    first = loading.resume_load(half, blacklist, store_path, log_path).count()
+    second = loading.resume_load(views, blacklist, store_path, log_path).count()
+    third = loading.resume_load(views, blacklist, store_path, log_path).count()
     rows = inputs.store_rows(spark, sf0001)
-    half = rows.where(F.col("view_date") < F.lit("2031-03-10").cast("date"))
-    first = loading.resume_load(spark, half, store_path, log_path).count()
-    second = loading.resume_load(spark, rows, store_path, log_path).toPandas()
-    third = loading.resume_load(spark, rows, store_path, log_path).count()
     assert third == 0
-    assert first + len(second) == rows.count()
+    assert first + second == rows.count()
     logged = spark.read.parquet(log_path)
     assert logged.count() == logged.select("year", "month", "day", "hour").distinct().count()
     assert_same_rows(store.scan_store(spark, store_path).toPandas(), rows.toPandas())
+
+
+def _views(spark, rows):
+    landed = dt.datetime(2031, 3, 4)
+    return spark.createDataFrame(
+        [(dt.datetime(2031, 3, 3, h), d, t, v, 0, landed) for h, d, t, v in rows], DELIVERY)
+
+
+def _pages(spark, path):
+    return sorted((r.hour, r.page_title) for r in store.scan_store(spark, path).collect())
+
+
+def test_an_hour_that_becomes_empty_loses_its_rows_and_stays_loaded(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "store")
+    nothing = spark.createDataFrame([], BLACKLIST)
+    views = _views(spark, [(0, "fr", "Only", 5), (1, "fr", "Other", 5)])
+    loading.load_hours(views, nothing, path)
+    only = spark.createDataFrame([("fr", "Only")], BLACKLIST)
+    loading.load_hours(views.where("hour(hour_ts) = 0"), only, path)
+    assert _pages(spark, path) == [("01", "Other")]
+    assert store.stored_hours(spark, path).count() == 2
+
+
+def test_stale_hours_are_rebuilt_and_then_current(spark, sf001, scratch_dir):
+    paths = [os.path.join(scratch_dir, p) for p in ("store", "log")]
+    first = loading.refresh_stale_hours(spark, sf001, *paths).count()
+    assert first > 0 and loading.refresh_stale_hours(spark, sf001, *paths).count() == 0
+
+
+def test_requested_range_goes_from_gzip_files_to_the_store(spark, scratch_dir):
+    remote, landing, path, log, bad = (os.path.join(scratch_dir, p) for p in (
+        "remote", "landing", "store", "log", "quarantine"))
+    os.makedirs(f"{remote}/2031/2031-03")
+    for hour, text in [("00", "fr A 5 0\nfr B x 0\n"), ("01", "fr C 7 0\n")]:
+        with gzip.open(f"{remote}/2031/2031-03/pageviews-20310303-{hour}0000.gz", "wt") as f:
+            f.write(text)
+    requested = spark.createDataFrame([(1, "2031-03-03 00:00:00", "2031-03-03 02:00:00")],
+                                      "request_id long, start_text string, end_text string")
+    loaded = spark.createDataFrame([], "year string, month string, day string, hour string")
+    nothing = spark.createDataFrame([], BLACKLIST)
+
+    def run(target=landing):
+        rows, status = loading.load_requested_range(
+            requested, loaded, nothing, f"file://{remote}", target, path, log, bad)
+        return rows.count(), {r.hour_ts.hour: r.status for r in status.collect()}
+
+    assert run() == (3, {0: "fetched", 1: "fetched", 2: "missing"})
+    assert _pages(spark, path) == [("00", "A"), ("00", "B"), ("01", "C")]
+    assert [r.line for r in spark.read.parquet(bad).collect()] == ["fr B x 0"]
+    assert run() == (0, {2: "missing"})
+    with pytest.raises(ValueError):
+        run("hdfs://cluster/landing")
+
+
+def test_an_incomplete_download_is_not_kept(scratch_dir, monkeypatch):
+    source = io.BytesIO(b"half")
+    source.headers = {"Content-Length": "8"}
+    monkeypatch.setattr(fetch.urllib.request, "urlopen", lambda *a, **k: source)
+    target = os.path.join(scratch_dir, "file.gz")
+    assert fetch._copy_one("http://dumps.example/file.gz", target, 1.0)[0] == "failed"
+    assert os.listdir(scratch_dir) == []
+
+
+def test_exclusion_list_is_read_from_text(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "blacklist.txt")
+    with open(path, "w") as f:
+        f.write('fr Home\nfr "Quoted\nde\n')
+    rows = blacklist_source.scan_blacklist(blacklist_source.scan_blacklist_file(spark, path))
+    assert sorted(tuple(r) for r in rows.collect()) == [("fr", '"Quoted'), ("fr", "Home")]

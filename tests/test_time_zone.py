@@ -6,6 +6,8 @@ import datetime as dt
 
 from pagetide.functions import calendar as cal
 from pagetide.functions.titles import row_key
+from pagetide.operators import deliveries, ranks_over_time
+from pagetide.schemas import DELIVERY
 
 
 def test_daylight_saving_gap_hour_keeps_its_stamp(spark):
@@ -23,3 +25,20 @@ def test_daylight_saving_gap_hour_keeps_its_stamp(spark):
         assert row.h == dt.datetime(2031, 3, 9, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_streaks_and_delays_do_not_break_when_clocks_change(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        hours = [dt.datetime(2031, 3, 9, h) for h in range(6)]
+        rows = [(h, "fr", "A", 1, 0, 1) for h in hours]
+        store = spark.createDataFrame(rows, "hour_ts timestamp_ntz, domain_code string, "
+                                      "page_title string, count_views long, "
+                                      "total_response_size long, rank int")
+        assert [r.hours for r in ranks_over_time.top_rank_streaks(store).collect()] == [6]
+        views = spark.createDataFrame([(hours[1], "fr", "A", 1, 0, dt.datetime(2031, 3, 9, 3, 10))],
+                                      DELIVERY)
+        assert deliveries.delivery_audit(views).first().delay_minutes == 70
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
