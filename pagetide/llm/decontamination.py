@@ -13,10 +13,10 @@ from collections.abc import Iterable, Iterator
 import ahocorasick
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.working import keep_texts
+from pagetide.llm.working import keep_texts, share_package
 
 #: Edits allowed, as a share of an item's characters.
 ERROR_RATE = 0.08
@@ -173,7 +173,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame,
     code points.  Clean documents, and null or empty texts, have no rows.  A
     large benchmark is searched block by block, each against all documents.
     """
-    spark: SparkSession = docs.sparkSession
+    spark = docs.sparkSession
+    share_package(spark.sparkContext)
     found = spark.createDataFrame([], HITS)
     for block in item_blocks(benchmark, error_rate):
         def search(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.working import keep_texts
+from pagetide.llm.working import keep_texts, share_package
 
 PROFILE_SIZE = 400
 MAX_GRAM = 3
@@ -69,6 +69,7 @@ def learn_profiles(labelled: DataFrame) -> dict[str, list[int]]:
         for lang, (grams, counts) in sums.items():
             yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
 
+    share_package(labelled.sparkSession.sparkContext)
     rank = F.expr("row_number() over (partition by lang order by n desc, gram)")
     top = (labelled.where("text is not null and lang is not null").select("lang", "text")
            .mapInPandas(count, "lang string, gram long, n long")
@@ -84,12 +85,12 @@ def learn_profiles(labelled: DataFrame) -> dict[str, list[int]]:
 class Identifier:
     def __init__(self, profiles: Mapping[str, list[int]]):
         self.languages = sorted(profiles)
-        grams = np.unique(np.concatenate([np.empty(0, np.int64), *map(np.array, profiles.values())]))
-        self.grams = grams.astype(np.int64)
+        self.grams = np.unique(np.array([g for top in profiles.values() for g in top], np.int64))
         #: Rank of each known n-gram by language; those not in a profile come last.
-        self.ranks = np.full((len(self.languages), len(grams) + 1), PROFILE_SIZE)
+        self.ranks = np.full((len(self.languages), len(self.grams) + 1), PROFILE_SIZE)
         for row, lang in enumerate(self.languages):
-            self.ranks[row, np.searchsorted(self.grams, profiles[lang])] = range(len(profiles[lang]))
+            at = np.searchsorted(self.grams, profiles[lang])
+            self.ranks[row, at] = range(len(at))
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """The nearest language, and how near it is: 1 for the same order of
@@ -122,6 +123,7 @@ def identify_languages(docs: DataFrame, profiles: Mapping[str, list[int]]) -> Da
         for batch in texts:
             yield pd.DataFrame([identifier.identify(t) for t in batch], columns=["lang", "score"])
 
+    share_package(docs.sparkSession.sparkContext)
     return (docs.select("doc_id", predict("text").alias("p"))
             .select("doc_id", F.col("p.lang").alias("lang_pred"), "p.score"))
 

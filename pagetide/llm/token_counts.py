@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.pieces import model_bytes, split_units, vocabulary
-from pagetide.llm.working import Memo
+from pagetide.llm.working import Memo, share_package
 
 MAX_TOKENS = 4096
 
@@ -47,7 +47,9 @@ def count_tokens(docs: DataFrame, model_path: str | None = None,
     Tokens are those of the SentencePiece library without begin or end marks.
     A null or empty text has none.  One row per input row.
     """
-    model = docs.sparkSession.sparkContext.broadcast(model_bytes(model_path))
+    context = docs.sparkSession.sparkContext
+    share_package(context)
+    model = context.broadcast(model_bytes(model_path))
 
     @F.pandas_udf("long")
     def n_tokens(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:

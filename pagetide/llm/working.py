@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 from collections.abc import Callable, Iterator
+from functools import cache
+from pathlib import Path
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +20,23 @@ from pagetide import tables
 MAX_REMEMBERED_CHARS = 64
 
 
+@cache
+def _package_archive() -> str:
+    """This package as a zip file in a new folder on the driver."""
+    package = Path(tables.__file__).parent
+    return shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="pagetide-"), "pagetide"),
+                               "zip", package.parent, package.name)
+
+
+@cache
+def share_package(context: SparkContext) -> None:
+    """Hand this package to the executors, which need not have it installed.
+
+    Every operator that runs Python in its tasks calls this first.
+    """
+    context.addPyFile(_package_archive())
+
+
 def stored(df: DataFrame, kind: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
@@ -45,6 +68,7 @@ def keep_texts(docs: DataFrame, start: Callable[[], Callable[[str | None], bool]
         for batch in batches:
             yield batch.filter(pa.array([passes(t.as_py()) for t in batch["text"]], pa.bool_()))
 
+    share_package(docs.sparkSession.sparkContext)
     return docs.mapInArrow(keep, docs.schema)
 
 
@@ -55,7 +79,7 @@ class Memo(dict):
     those used again move back: frequent words stay, rare ones go.
     """
 
-    def __init__(self, compute, capacity: int = 300_000):
+    def __init__(self, compute, capacity: int = 200_000):
         super().__init__()
         self.compute, self.capacity = compute, capacity
         self.older: dict = {}
