@@ -15,18 +15,21 @@ from functools import lru_cache
 from itertools import chain, groupby
 
 import ahocorasick
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pagetide.llm.pieces import SPACE, model_bytes, split_units, vocabulary
-from pagetide.llm.working import Memo
+from pagetide.llm.working import Memo, share_package
 
 #: A token that stands for one character outside the vocabulary.
 UNKNOWN = -1
 
 #: Pair tests remembered at a time.
-MAX_PAIRS = 1_000_000
+MAX_PAIRS = 250_000
+
+#: Documents whose ids are handed over at a time.
+SLICE_ROWS = 256
 
 
 #: Bytes that form no character become one replacement character each.
@@ -42,8 +45,8 @@ class Codec:
                 self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
         self.longest_run = max(len(p) for p in self.known.ids if not p.strip(SPACE))
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.units = Memo(self._encode_unit)
+        self.pairs: dict[int, bool] = {}
+        self.units = Memo(self._encode_unit, 250_000)
         self.texts = [p.replace(SPACE, " ") for p in self.known.pieces]
         for byte, i in enumerate(self.known.byte_ids[:128]):
             self.texts[i] = chr(byte)
@@ -64,31 +67,30 @@ class Codec:
     def _compatible(self, left: int, right: int) -> bool:
         """Whether two tokens stay as they are when their characters are merged
         together."""
-        key = (left, right)
-        if key not in self.pairs:
-            if len(self.pairs) >= MAX_PAIRS:
-                self.pairs.clear()
-            a, b = self.known.pieces[left], self.known.pieces[right]
-            self.pairs[key] = self._merge([*a, *b]) == [a, b]
-        return self.pairs[key]
+        if len(self.pairs) >= MAX_PAIRS:
+            self.pairs.clear()
+        a, b = self.known.pieces[left], self.known.pieces[right]
+        answer = self.pairs[left << 32 | right] = self._merge([*a, *b]) == [a, b]
+        return answer
 
     def _encode_word(self, word: str) -> list[int]:
         """Ids of a word, ``UNKNOWN`` for characters outside the vocabulary."""
-        last = [(1, UNKNOWN)] * len(word)
-        settled = -1
+        lengths, last = [1] * len(word), [UNKNOWN] * len(word)
+        known = self.pairs.get
         # At each end the automaton names the longest piece first.
         for end, (length, i) in self.automaton.iter(word):
-            if end == settled:
+            if last[end] != UNKNOWN:
                 continue
-            before = last[end - length][1] if length <= end else UNKNOWN
-            if before == UNKNOWN or self._compatible(before, i):
-                last[end] = (length, i)
-                settled = end
+            before = last[end - length] if length <= end else UNKNOWN
+            if before != UNKNOWN:
+                fits = known(before << 32 | i)
+                if not (self._compatible(before, i) if fits is None else fits):
+                    continue
+            lengths[end], last[end] = length, i
         ids, at = [], len(word) - 1
         while at >= 0:
-            length, i = last[at]
-            ids.append(i)
-            at -= length
+            ids.append(last[at])
+            at -= lengths[at]
         return ids[::-1]
 
     def _encode_spaces(self, n: int) -> list[int]:
@@ -139,20 +141,33 @@ def codec(model: bytes) -> Codec:
 
 
 def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """``doc_id, text, ids, decoded``: the token ids of each text and their text.
+    """``doc_id, ids, decoded, exact``: the token ids of each text, the text they
+    decode to, and whether it is the same.
 
     Ids are those of the SentencePiece library without begin or end marks.  A
     null or empty text has no ids and decodes to an empty text.  One row per
     input row.
     """
-    model = docs.sparkSession.sparkContext.broadcast(model_bytes(model_path))
+    context = docs.sparkSession.sparkContext
+    share_package(context)
+    model = context.broadcast(model_bytes(model_path))
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model.value)
-        for batch in texts:
-            ids = [own.encode(t) for t in batch]
-            yield pd.DataFrame({"ids": ids, "decoded": [own.decode(i) for i in ids]})
-
-    encoded = docs.select("doc_id", "text", both(F.coalesce(F.col("text"), F.lit(""))).alias("e"))
-    return encoded.select("doc_id", "text", "e.ids", "e.decoded")
+        for batch in batches:
+            # Small results keep a worker's memory low.
+            for at in range(0, len(batch), SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                texts = [t.as_py() or "" for t in part["text"]]
+                ids = [own.encode(t) for t in texts]
+                decoded = [own.decode(i) for i in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array([np.array(i, np.int32) for i in ids],
+                                              pa.list_(pa.int32())),
+                     pa.array(decoded, pa.string()),
+                     pa.array([d == t for d, t in zip(decoded, texts)], pa.bool_())],
+                    names=["doc_id", "ids", "decoded", "exact"])
+
+    key = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        encode, f"doc_id {key}, ids array<int>, decoded string, exact boolean")
