@@ -8,6 +8,8 @@ owner has looks like a live credential and is reported too.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,16 +66,17 @@ def ownership(found: DataFrame) -> DataFrame:
                                     F.count_distinct("owner").alias("owners"))
 
 
-def find_candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
+def find_candidates(docs: DataFrame, repository: str, owner: str,
+                    keep: Sequence[str]) -> DataFrame:
     """Number the documents and add what they hold: ``row, doc, repository,
-    owner, base, random``.  ``doc`` has all columns of the input."""
-    text = F.coalesce(F.col("doc.text"), F.lit(""))
+    owner, base, random``.  ``doc`` has the columns to keep."""
+    text = F.coalesce(F.col("text"), F.lit(""))
     return stored(
-        docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
+        docs.select(F.struct(*[docs[c] for c in keep]).alias("doc"), docs["text"].alias("text"),
                     docs[repository].alias("repository"), docs[owner].alias("owner"))
         .withColumn("base", pattern_spans(text))
         .withColumn("random", random_spans(text, F.col("base")))
-        .withColumn("row", F.monotonically_increasing_id()), "credentials")
+        .withColumn("row", F.monotonically_increasing_id()).drop("text"), "credentials")
 
 
 def judge_candidates(rows: DataFrame, max_live_owners: int) -> DataFrame:
@@ -103,8 +106,7 @@ def scan_credentials(docs: DataFrame, repository: str = "doc_id", owner: str = "
     per input row, repeated rows included; a null or empty text has no spans;
     a null owner counts as no owner.
     """
-    needed = dict.fromkeys(["doc_id", "text", repository, owner])
-    rows = find_candidates(docs.select(*needed), repository, owner)
+    rows = find_candidates(docs, repository, owner, ["doc_id"])
     return (rows.join(judge_candidates(rows, max_live_owners), "row", "left")
             .select("doc.doc_id", "base", F.coalesce("live", F.array().cast(NO_LIVE)).alias("live"),
                     F.coalesce("n_copied", F.lit(0)).alias("n_copied")))
@@ -137,7 +139,7 @@ def mask_credentials(docs: DataFrame, repository: str = "doc_id", owner: str = "
     documents with random-looking tokens wait for the corpus-wide verdict, so
     the texts of the others are not shuffled.
     """
-    rows = find_candidates(docs, repository, owner)
+    rows = find_candidates(docs, repository, owner, docs.columns)
     undecided = F.size("random") > 0
     decided = rows.where(~undecided).select("doc", "base", F.array().cast(NO_LIVE).alias("live"))
     judged = (rows.where(undecided).join(judge_candidates(rows, max_live_owners), "row")

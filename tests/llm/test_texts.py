@@ -34,10 +34,11 @@ def words(n: int, seed: int) -> list[str]:
 @pytest.fixture(scope="module")
 def odd_texts() -> list[str]:
     pick = random.Random(7)
-    texts = ["", " ", "a", " a", "a ", "   a  b   ", "\x00a", "</s> <s>", "▁a▁▁b", "a\n\n  \n b",
-             "a" * 4000, " " * 300 + "x" + " " * 77, "ab" * 2000 + " the" * 500]
+    texts = ["", " ", "a", " a", "a ", "   a  b   ", "\x00a", "</s> <s>", "▁a▁▁b",
+             "a\n\n  \n b", "a" * 4000, " " * 300 + "x" + " " * 77, "ab" * 2000 + " the" * 500]
     texts += [" " * i + "x" + " " * j for i in range(20) for j in range(20)]
-    texts += ["".join(pick.choices(a, k=pick.randint(1, 80))) for a in ALPHABETS for _ in range(3000)]
+    texts += ["".join(pick.choices(a, k=pick.randint(1, 80)))
+              for a in ALPHABETS for _ in range(3000)]
     return texts
 
 
@@ -83,9 +84,11 @@ def test_languages_are_told_apart_on_held_out_documents(spark, sf001):
 
 def test_language_of_texts_without_letters_and_unknown_scripts(spark):
     profiles = language.learn_profiles(spark.createDataFrame(
-        [("the cat and the dog", "en"), ("der hund und die katze", "de"), (None, "en"), ("x", None)],
+        [("the cat and the dog", "en"), ("der hund und die katze", "de"), (None, "en"),
+         ("x", None)],
         "text string, lang string"))
-    docs = spark.createDataFrame([(1, None), (2, "12 !?"), (3, "the dog"), (4, "日本語"), (5, "")],
+    docs = spark.createDataFrame([(1, None), (2, "12 !?"), (3, "the dog"), (4, "日本語"),
+                                  (5, "")],
                                  "doc_id long, text string")
     found = {r.doc_id: r for r in language.identify_languages(docs, profiles).collect()}
     assert [found[i].lang_pred for i in (1, 2, 3, 5)] == ["und", "und", "en", "und"]
@@ -171,7 +174,8 @@ def brute_force(rows: list[tuple]) -> Counter:
 def copies() -> list[tuple]:
     """Groups of exact and edited copies, one of them large, and odd rows."""
     pick = random.Random(11)
-    rows: list[tuple] = [(None, "one two"), (1, "one two"), (2, None), (3, ""), (4, " \n"), (5, "one")]
+    rows: list[tuple] = [(None, "one two"), (1, "one two"), (2, None), (3, ""), (4, " \n"),
+                         (5, "one")]
     for group, size in enumerate([1, 2, 3, 8, 260] * 2):
         base = words(120, 100 + group)
         for k in range(size):
