@@ -272,7 +272,8 @@ r AS (SELECT *,
   row_number() OVER (w ORDER BY change NULLS LAST, page_title NULLS LAST) AS down
   FROM c WINDOW w AS (PARTITION BY view_date, domain_code))
 SELECT view_date, domain_code, CAST(sum(views) AS BIGINT) AS views, count(*) AS pages,
-  max(page_title) FILTER (WHERE top = 1) AS top_page, max(views) FILTER (WHERE top = 1) AS top_views,
+  max(page_title) FILTER (WHERE top = 1) AS top_page,
+  max(views) FILTER (WHERE top = 1) AS top_views,
   max(page_title) FILTER (WHERE up = 1 AND change > 0) AS riser,
   max(change) FILTER (WHERE up = 1 AND change > 0) AS rise,
   max(page_title) FILTER (WHERE down = 1 AND change < 0) AS faller,

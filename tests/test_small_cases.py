@@ -191,7 +191,8 @@ def test_rank_changes_streaks_and_first_hours(spark):
     store = _stored(spark, RANKS)
     changes = {(r.hour_ts.hour, r.page_title): (r.rank, r.prev_rank, r.change)
                for r in ranks_over_time.hourly_rank_changes(store).collect()}
-    assert changes == {(0, "A"): (1, None, None), (0, "B"): (2, None, None), (1, "A"): (None, 1, None),
+    assert changes == {(0, "A"): (1, None, None), (0, "B"): (2, None, None),
+                       (1, "A"): (None, 1, None),
                        (1, "B"): (1, 2, 1), (1, "C"): (2, None, None), (3, "A"): (1, None, None)}
     streaks = sorted((r.page_title, r.start_hour.hour, r.hours, r.views, r.best_rank)
                      for r in ranks_over_time.top_rank_streaks(store).collect())
