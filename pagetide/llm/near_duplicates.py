@@ -6,11 +6,12 @@ candidates.  Long prefixes come first and join the bulk of every group of
 copies; prefixes are then shortened until pairs at the threshold are found with
 the wanted recall.  Every candidate link is verified on the texts.
 
-Groups of copies may hold a large part of the corpus, so pairs within a group
-are never listed.  Documents with the same shingles count as one from the
-start, members of a group are linked to one of them, and only pairs from
-different groups are then listed.  Links within a group are counted block by
-block.
+Groups of copies may hold a large part of the corpus, so their pairs are never
+listed.  Documents with the same shingles count as one from the start.  The
+others are first linked to one member of their group; after that only pairs
+from different groups are compared.  Where few documents share a prefix these
+pairs are listed, and in a crowd the texts meet in blocks of bounded size, which
+return links or counts, not pairs.
 """
 
 from __future__ import annotations
@@ -25,14 +26,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.working import Memo, stored
+from pagetide.llm.working import share_package, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 TREES = 20
 LONGEST_PREFIX = 10
 RECALL = 0.999
-#: Texts compared with one another in one piece of work.
+#: Rows of ids that are broadcast, some 50 MB; beyond, Spark shuffles the texts.
+BROADCAST_ROWS = 2_000_000
+#: Pairs are listed for prefixes that at most so many nodes share.
+CROWD = 40
+#: Larger crowds are compared in blocks of about so many texts.
 BLOCK = 1000
 
 
@@ -55,33 +60,37 @@ class Shingler:
     """Shingle sets and MinHash signatures of texts, as 64-bit hashes."""
 
     def __init__(self):
-        self.words = Memo(xxhash.xxh3_64_intdigest)
-        numbers = _mixed(np.arange(1, 3 * TREES * SHINGLE_WORDS + 20, dtype=np.uint64)) | np.uint64(1)
-        self.place, rest = numbers[:SHINGLE_WORDS], numbers[SHINGLE_WORDS:]
         self.short = prefix_length()
         n = TREES * self.short
-        self.factor, self.shift = rest[:n, None], rest[n:2 * n, None]
+        # Odd multipliers, the same in every process.
+        numbers = _mixed(np.arange(SHINGLE_WORDS + 2 * n, dtype=np.uint64)) | np.uint64(1)
+        self.place, rest = numbers[:SHINGLE_WORDS], numbers[SHINGLE_WORDS:]
+        self.factor = rest[:n, None].astype(np.uint32)
+        self.shift = rest[n:2 * n, None].astype(np.uint32)
         # Tree t reads the signature from its own place on, around the end.
         self.order = (np.arange(TREES)[:, None] * self.short + np.arange(LONGEST_PREFIX)) % n
 
     def shingles(self, text: str | None) -> np.ndarray:
         """Distinct shingles; a text of fewer words than one has a single one."""
         words = (text or "").split()
-        h = np.fromiter(map(self.words.__getitem__, words), np.uint64, len(words))
+        h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         if 0 < len(h) < SHINGLE_WORDS:
             h = np.concatenate([h, np.zeros(SHINGLE_WORDS - len(h), np.uint64)])
         n = len(h) - SHINGLE_WORDS + 1
         if n < 1:
             return h[:0]
-        return np.unique(_mixed(sum(h[i:n + i] * self.place[i] for i in range(SHINGLE_WORDS))))
+        h = np.sort(_mixed(sum(h[i:n + i] * self.place[i] for i in range(SHINGLE_WORDS))))
+        return h[np.concatenate([[True], h[1:] != h[:-1]])]
 
     def prefixes(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A key per tree for the long and the short prefix of its values."""
-        signature = np.full(len(self.factor), np.iinfo(np.uint64).max, np.uint64)
-        for at in range(0, len(shingles), 4096):
-            part = shingles[None, at:at + 4096] * self.factor + self.shift
+        signature = np.full(len(self.factor), np.iinfo(np.uint32).max, np.uint32)
+        upper = (shingles >> np.uint64(32)).astype(np.uint32)
+        for at in range(0, len(upper), 4096):
+            part = upper[None, at:at + 4096] * self.factor + self.shift
             np.minimum(signature, part.min(axis=1), out=signature)
-        keys, values = np.arange(1, TREES + 1, dtype=np.uint64), signature[self.order]
+        keys = np.arange(1, TREES + 1, dtype=np.uint64)
+        values = signature.astype(np.uint64)[self.order]
         short = keys
         for i in range(LONGEST_PREFIX):
             keys = _mixed(keys ^ values[:, i])
@@ -116,6 +125,7 @@ def sign(docs: DataFrame) -> DataFrame:
                  pa.array([k[1] for k in keys], pa.list_(pa.int64()))],
                 names=["row", "doc", "content", "long", "short"])
 
+    share_package(docs.sparkSession.sparkContext)
     numbered = docs.select(F.monotonically_increasing_id().alias("row"),
                            F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
     doc_type = numbered.schema["doc"].dataType.simpleString()
@@ -128,11 +138,22 @@ def shared_prefixes(nodes: DataFrame, keys: str) -> DataFrame:
     """``prefix, node, first``: prefixes that several nodes share, with the
     smallest of these nodes."""
     entries = nodes.select(F.explode(keys).alias("prefix"), "node")
-    shared = (entries.groupBy("prefix").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    shared = (entries.groupBy("prefix")
+              .agg(F.min("node").alias("first"), F.max("node").alias("last"))
               .where("first < last").select("prefix", "first"))
     return entries.join(shared, "prefix")
 
 
+def sent_or_shuffled(ids: DataFrame) -> DataFrame:
+    """Write a table of ids, and broadcast it in joins if it is small enough.
+
+    Texts are hundreds of times larger than the ids that select them, so it
+    pays to leave them in place for longer than Spark's own limit does.
+    """
+    ids = stored(ids, "ids")
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
 def verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a, b`` whose texts are at least as similar as the threshold."""
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,13 +163,13 @@ def verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
             for x, y in zip(batch["text_a"], batch["text_b"]):
                 x, y = own.shingles(x), own.shingles(y)
                 common = len(np.intersect1d(x, y, assume_unique=True))
-                kept.append(common >= threshold * (len(x) + len(y) - common))
+                kept.append(common / (len(x) + len(y) - common) >= threshold)
             yield batch.loc[kept, ["a", "b"]]
 
     of_a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     of_b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return stored(pairs.join(of_a, "a").join(of_b, "b").mapInPandas(similar, "a long, b long"),
-                  "links")
+    with_texts = of_a.join(sent_or_shuffled(pairs), "a").join(of_b, "b")
+    return stored(with_texts.mapInPandas(similar, "a long, b long"), "links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -159,7 +180,8 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = stored(links.union(links.select("b", "a")).distinct(), "edges")
     classes = stored(edges.groupBy(F.col("a").alias("node"))
-                     .agg(F.least(F.min("a"), F.min("b")).alias("class"), F.lit(True).alias("moved")),
+                     .agg(F.least(F.min("a"), F.min("b")).alias("class"))
+                     .withColumn("moved", F.lit(True)),
                      "classes")
     while not classes.where("moved").isEmpty():
         near = (edges.join(classes.select(F.col("node").alias("b"), "class"), "b")
@@ -174,22 +196,84 @@ def components(links: DataFrame) -> DataFrame:
     return classes.select("node", "class")
 
 
-def _pairs_between(entries: DataFrame, classes: DataFrame) -> DataFrame:
-    """Candidate pairs ``a, b`` from different classes that share a prefix.
+def with_classes(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """Add each node's ``class`` under the links found so far."""
+    return (entries.join(components(links), "node", "left")
+            .withColumn("class", F.coalesce("class", "node")))
+
 
-    Most of a crowded prefix belongs to one class; its members meet only the
-    nodes outside it, never each other.
+def listed_pairs(entries: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` of nodes from different classes that share a prefix."""
+    x, y = entries.alias("x"), entries.alias("y")
+    return (x.join(y, (F.col("x.prefix") == F.col("y.prefix"))
+                   & (F.col("x.node") < F.col("y.node"))
+                   & (F.col("x.class") != F.col("y.class")))
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+
+
+def in_blocks(members: DataFrame, group: str, texts: DataFrame) -> DataFrame:
+    """Deal the members of each group out to pairs of blocks ``i, j``.
+
+    Any two members meet in exactly one pair of blocks; ``own`` is a member's
+    block.  A group of one block is dealt out once.
     """
-    entries = (entries.join(classes, "node", "left")
-               .select("prefix", "node", F.coalesce("class", "node").alias("class")))
-    mixed = (entries.groupBy("prefix").agg(F.min("class").alias("main"), F.max("class").alias("last"))
-             .where("main < last").select("prefix", "main"))
-    entries = entries.join(mixed, "prefix")
-    others = entries.where("class > main").select(
-        "prefix", F.col("node").alias("a"), F.col("class").alias("class_a"))
-    return (others.join(entries, "prefix")
-            .where("class_a <> class and (class = main or a < node)")
-            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+    blocks = members.groupBy(group).agg(
+        F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return (members.join(blocks, group).withColumn("own", own).join(texts, "node")
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+            .drop("blocks", "other"))
+
+
+def similar_members(members: pd.DataFrame, wanted: np.ndarray,
+                    threshold: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each wanted member of a pair of blocks, a mask of the members that it
+    meets there and is similar to."""
+    sets = [shingler().shingles(t) for t in members["text"]]
+    sizes = np.array([len(s) for s in sets])
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    block = members["own"].to_numpy()
+    one_block = members["i"].iat[0] == members["j"].iat[0]
+    marked = np.zeros(len(values), np.int32)
+    for n in np.flatnonzero(wanted):
+        mine = codes[starts[n]:starts[n] + sizes[n]]
+        marked[mine] = 1
+        common = np.add.reduceat(marked[codes], starts)
+        marked[mine] = 0
+        similar = common / (sizes + sizes[n] - common) >= threshold
+        similar[n] = False
+        yield n, similar & (one_block | (block != block[n]))
+
+
+def link_crowds(entries: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` that join all similar nodes of crowded prefixes: in each
+    pair of blocks, one link for every two groups that grow together."""
+    def link(members: pd.DataFrame) -> pd.DataFrame:
+        node, group = members["node"].to_numpy(), members["class"].to_numpy(copy=True)
+        links = []
+        for n, similar in similar_members(members, group != members["main"].iat[0], threshold):
+            near = np.flatnonzero(similar & (group != group[n]))
+            joined, firsts = np.unique(group[near], return_index=True)
+            links += [(node[n], node[m]) for m in near[firsts]]
+            group[np.isin(group, joined)] = group[n]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return stored(in_blocks(entries, "prefix", texts).groupBy("prefix", "i", "j")
+                  .applyInPandas(link, "a long, b long"), "links")
+
+
+def link_between_classes(entries: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` that join classes sharing a prefix."""
+    shared = (entries.groupBy("prefix")
+              .agg(F.min("class").alias("main"), F.max("class").alias("last"),
+                   F.count("*").alias("nodes")).where("main < last"))
+    entries = stored(entries.join(shared, "prefix").select("prefix", "node", "class", "main",
+                                                           "nodes"), "prefixes")
+    few, crowds = entries.where(F.col("nodes") <= CROWD), entries.where(F.col("nodes") > CROWD)
+    return (verify(listed_pairs(few), texts, threshold)
+            .union(link_crowds(crowds.drop("nodes"), texts, threshold)))
 
 
 def find_classes(signed: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame]:
@@ -205,50 +289,32 @@ def find_classes(signed: DataFrame, threshold: float = THRESHOLD) -> tuple[DataF
                                  "first.long", "first.short"), "nodes")
     entries = stored(shared_prefixes(nodes, "short"), "prefixes")
     texts = stored(signed.select(F.col("row").alias("node"), F.col("doc.text").alias("text"))
-                   .join(entries.select("node").distinct(), "node", "left_semi"), "texts")
+                   .join(sent_or_shuffled(entries.select("node").distinct()), "node", "left_semi"),
+                   "texts")
 
     to_first = (shared_prefixes(nodes, "long").union(entries).where("first < node")
                 .groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a")).select("a", "b"))
     links = verify(to_first, texts, threshold)
-    links = links.union(verify(_pairs_between(entries, components(links)), texts, threshold))
-    return (nodes.drop("long", "short").join(components(links), "node", "left")
-            .withColumn("class", F.coalesce("class", "node"))), texts
+    links = links.union(link_between_classes(with_classes(entries, links), texts, threshold))
+    return with_classes(nodes.drop("long", "short"), links), texts
 
 
 def count_links(classes: DataFrame, texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``node, links``: documents of other nodes that are similar enough.
 
-    A class is cut into blocks of texts and every two blocks are compared in a
-    task of their own, which returns one count per text.
+    The texts of a class meet in blocks, which return one count per text.
     """
-    sizes = (classes.groupBy("class").agg(F.count("*").alias("n")).where("n > 1")
-             .select("class", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = (classes.join(sizes, "class").withColumn("own", own).join(texts, "node")
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("class", F.least("own", "other").alias("i"),
-                      F.greatest("own", "other").alias("j"), "own", "node", "copies", "text"))
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        sets = [shingler().shingles(t) for t in group["text"]]
-        sizes = np.array([len(s) for s in sets])
-        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        values, codes = np.unique(np.concatenate(sets), return_inverse=True)
-        copies, block = group["copies"].to_numpy(), group["own"].to_numpy()
-        same_block = group["i"].iat[0] == group["j"].iat[0]
-        marked = np.zeros(len(values), np.int32)
-        links = np.zeros(len(group), np.int64)
-        for n, (start, size) in enumerate(zip(starts, sizes)):
-            mine = codes[start:start + size]
-            marked[mine] = 1
-            common = np.add.reduceat(marked[codes], starts)
-            marked[mine] = 0
-            similar = common >= threshold * (sizes + size - common)
-            similar[n] = False
-            links[n] = copies[similar & (same_block | (block != block[n]))].sum()
-        return pd.DataFrame({"node": group["node"], "links": links})
-
-    return (placed.groupBy("class", "i", "j").applyInPandas(compare, "node long, links long")
+    large = classes.groupBy("class").agg(F.count("*").alias("n")).where("n > 1").select("class")
+    members = classes.select("class", "node", "copies").join(large, "class")
+
+    def count(members: pd.DataFrame) -> pd.DataFrame:
+        copies, links = members["copies"].to_numpy(), np.zeros(len(members), np.int64)
+        for n, similar in similar_members(members, np.ones(len(members), bool), threshold):
+            links[n] = copies[similar].sum()
+        return pd.DataFrame({"node": members["node"], "links": links})
+
+    return (in_blocks(members, "class", texts).groupBy("class", "i", "j")
+            .applyInPandas(count, "node long, links long")
             .groupBy("node").agg(F.sum("links").alias("links")))
 
 
