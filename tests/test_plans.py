@@ -47,3 +47,11 @@ def test_stored_hours_are_dropped_before_ranking(spark, sf001):
     plan = _plan(ranking.top_pages_per_hour(pending, inputs.blacklist(spark, sf001))).split("\n")
     joins = [i for i, line in enumerate(plan) if "LeftAnti" in line and "hour_ts" in line]
     assert joins and min(joins) > min(i for i, line in enumerate(plan) if "Window [" in line)
+
+
+def test_period_reports_read_only_their_days_of_a_store(spark, sf0001, scratch_dir):
+    path = f"{scratch_dir}/store"
+    loading.ingest_hourly_top_pages(spark, sf0001, store_path=path)
+    plan = _plan(trend_reports.swings_in_period(spark, sf0001, store_path=path))
+    filters = plan[plan.index("PartitionFilters"):].split("]")[0]
+    assert "view_date" in filters and ">= 2031-03-12" in filters
