@@ -4,9 +4,10 @@ A rule is a host with an optional start of the path.  All keys that the
 corpus's URLs could match are known, so a cascade can be exact for them: the
 first filter holds the listed keys, the second the other keys that the first
 one wrongly accepts, the third the listed keys that the second one accepts,
-and so on until no key is misjudged.  The filters are a few bytes per listed
-key, whatever the size of the corpus, and travel inside the query; judging a
-URL needs no join.
+and so on until no key is misjudged.  The first filter is made so sharp that it
+wrongly accepts no more keys than are listed; together the filters take a few
+bytes per listed key, even for a huge corpus.  They travel inside the query, and
+judging a URL needs no join.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 
 from pagetide.llm.working import stored
 
-HASHES = 4
-BITS_PER_KEY = 12
-#: Largest filter that is put into a query; some 90 million listed keys.
-MAX_FILTER_BYTES = 128 << 20
+HASHES = 6
+#: Highest share of other keys that a filter wrongly accepts.
+MAX_ERROR = 0.01
+#: Largest filter that is put into a query; enough for millions of listed keys.
+MAX_FILTER_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -97,9 +99,14 @@ class Cascade:
         return listed
 
 
-def _bloom(keys: DataFrame, level: int, n_keys: int) -> bytes:
+def bits_per_key(error: float) -> float:
+    """Filter bits per key at which a share ``error`` of other keys is accepted."""
+    return -HASHES / math.log(1 - error ** (1 / HASHES))
+
+
+def _bloom(keys: DataFrame, level: int, n_keys: int, error: float) -> bytes:
     """The bits of a Bloom filter over ``keys``, gathered as 64-bit words."""
-    words = math.ceil(n_keys * BITS_PER_KEY / 64) + 1
+    words = math.ceil(n_keys * bits_per_key(error) / 64) + 1
     if words * 8 > MAX_FILTER_BYTES:
         raise ValueError(f"{n_keys} listed keys need a filter of {words * 8} bytes; split the list")
     position = F.explode(F.array(*_positions(F.col("key"), level, words * 64)))
@@ -116,14 +123,15 @@ def build_cascade(universe: DataFrame, listed: DataFrame) -> Cascade:
     """A cascade that tells listed keys from all others in ``universe``.
 
     Both have a column ``key`` of distinct values; listed keys outside the
-    universe are harmless.  Every level leaves about one key in a hundred of
-    one side to the next, so a few levels settle them all.
+    universe are harmless.  Every level leaves at most about one key in a
+    hundred of one side to the next, so a few levels settle them all.
     """
     inside, outside = listed, universe.join(listed, "key", "left_anti")
     levels: list[bytes] = []
     while (n := inside.count()) > 0:
         level = len(levels)
-        levels.append(_bloom(inside, level, n))
+        error = min(MAX_ERROR, n / max(1, outside.count()))
+        levels.append(_bloom(inside, level, n, error))
         inside, outside = outside.where(_accepts(levels[level], level, F.col("key"))), inside
     return Cascade(tuple(levels))
 
