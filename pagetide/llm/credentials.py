@@ -2,8 +2,10 @@
 
 Fixed patterns find assignments, access keys and long hexadecimal strings.
 Other long random-looking tokens are judged by ownership over the whole
-corpus: one that several owners publish is a copied example, one that a single
-owner has looks like a live credential and is reported too.
+corpus: one that several owners publish, or one owner in many repositories, is
+a copied example.  One that a single owner has in a few repositories looks like
+a live credential and is reported too.  Identifiers, slugs and paths made of
+words, numbers and dates are not random.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm import spans as sp
-from pagetide.llm.working import stored
+from pagetide.llm.working import stored, with_value
 
 KINDS = ("assign", "access", "hex")
 
@@ -26,8 +28,24 @@ ACCESS = r"AKIA[A-Z0-9]{12,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
 #: A long token of the alphabet of encoded keys, with digits and letters.
 RANDOM = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+MIN_RANDOM_CHARS = 20
 MIN_RANDOM_DIGITS = 4
 
+#: Web addresses, with or without their scheme, from ``://`` or the top domain on.
+ADDRESS = r"""(?:://|\.[a-z]{2,12}+/)[^\s"'<>(){}\[\],;|\\`]*+"""
+_UUID = r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
+#: A word, a number, or a short mix such as ``v2``, ``3rd`` or a time stamp.
+_PLAIN = (rf"(?:{_UUID}|[A-Z]++|[A-Za-z][a-z]*+(?:[A-Z][a-z]{{2,}}+)*+[0-9]{{0,4}}+"
+          r"|[0-9]++[a-z]{0,2}+|[0-9]{8}T[0-9]{4,6}+Z?+)(?![A-Za-z0-9])")
+#: UUIDs, and plain parts in a row with a UUID, longer word or date among them.
+#: Keys in short groups have neither.
+READABLE = (rf"^[/_=-]*+(?:[A-Za-z_]++=)?+(?:{_UUID}"
+            rf"|(?=.*(?:{_UUID}|[A-Za-z]{{5}}|(?:19|20)[0-9]{{2}}[/_-]?[01][0-9]))"
+            rf"{_PLAIN}(?:[/_-]++{_PLAIN})++)[/_=-]*+$")
+
+#: An owner uses a live credential in a few repositories; examples spread further.
+MAX_LIVE_REPOSITORIES = 10
+
 PLACEHOLDER = "[credential removed]"
 
 
@@ -46,14 +64,27 @@ def pattern_spans(text: Column) -> Column:
     return F.array_sort(found, compare)
 
 
+def looks_random(value: Column) -> Column:
+    """Whether a token is long, mixes letters and digits, and is not readable."""
+    digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+    return ((F.length(value) >= MIN_RANDOM_CHARS) & (digits >= MIN_RANDOM_DIGITS)
+            & value.rlike("[A-Za-z]") & ~value.rlike(READABLE))
+
+
 def random_spans(text: Column, base: Column) -> Column:
-    """Random-looking tokens that no fixed pattern covers."""
-    def looks_random(s: Column) -> Column:
-        digits = F.length(F.regexp_replace(s["value"], "[^0-9]", ""))
-        return ((digits >= MIN_RANDOM_DIGITS) & s["value"].rlike("[A-Za-z]")
-                & ~sp.overlaps(s, base))
+    """Random-looking tokens that no fixed pattern covers.
+
+    In a web address one part of the path or query must look random by itself.
+    """
+    def found(addresses: Column) -> Column:
+        def counts(s: Column) -> Column:
+            part = F.exists(F.split(s["value"], "[/=+]"), looks_random)
+            return (looks_random(s["value"]) & ~sp.overlaps(s, base)
+                    & (~sp.overlaps(s, addresses) | part))
+
+        return F.filter(sp.match_spans(text, RANDOM, "random"), counts)
 
-    return F.filter(sp.match_spans(text, RANDOM, "random"), looks_random)
+    return with_value(sp.match_spans(text, ADDRESS, "address"), found)
 
 
 def ownership(found: DataFrame) -> DataFrame:
@@ -79,35 +110,40 @@ def find_candidates(docs: DataFrame, repository: str, owner: str,
         .withColumn("row", F.monotonically_increasing_id()).drop("text"), "credentials")
 
 
-def judge_candidates(rows: DataFrame, max_live_owners: int) -> DataFrame:
+def judge_candidates(rows: DataFrame, max_live_owners: int,
+                     max_live_repositories: int) -> DataFrame:
     """``row, live, n_copied`` of the rows with any candidate."""
     seen = (rows.select("row", "repository", "owner",
                         F.explode(F.concat("base", "random")).alias("s"))
             .withColumn("key", F.sha2(F.coalesce(
                 F.nullif(F.regexp_extract("s.value", ASSIGNED, 1), F.lit("")),
                 F.col("s.value")), 256)))
-    live = (F.col("s.kind") == "random") & (F.col("owners") <= max_live_owners)
+    copied = ((F.col("owners") > max_live_owners)
+              | (F.col("repositories") > max_live_repositories))
+    live = (F.col("s.kind") == "random") & ~copied
     return (seen.join(ownership(seen), "key").groupBy("row")
             .agg(F.array_sort(F.collect_list(F.when(live, F.struct(
                 "s.start", "s.end", "s.kind", "s.value")))).alias("live"),
-                F.count_if(F.col("owners") > max_live_owners).alias("n_copied")))
+                F.count_if(copied).alias("n_copied")))
 
 
 NO_LIVE = "array<struct<start:int,end:int,kind:string,value:string>>"
 
 
 def scan_credentials(docs: DataFrame, repository: str = "doc_id", owner: str = "source",
-                     max_live_owners: int = 1) -> DataFrame:
+                     max_live_owners: int = 1,
+                     max_live_repositories: int = MAX_LIVE_REPOSITORIES) -> DataFrame:
     """Credentials of each document: ``doc_id, base, live, n_copied``.
 
     ``base`` holds the spans of the fixed patterns and ``live`` the further
-    tokens that at most ``max_live_owners`` owners have; ``n_copied`` counts
-    the document's candidates of either sort that more owners have.  One row
-    per input row, repeated rows included; a null or empty text has no spans;
-    a null owner counts as no owner.
+    tokens that at most ``max_live_owners`` owners have, in at most
+    ``max_live_repositories`` repositories; ``n_copied`` counts the document's
+    candidates of either sort that are spread further.  One row per input row,
+    repeated rows included; a null or empty text has no spans; a null owner or
+    repository counts as none.
     """
     rows = find_candidates(docs, repository, owner, ["doc_id"])
-    return (rows.join(judge_candidates(rows, max_live_owners), "row", "left")
+    return (rows.join(judge_candidates(rows, max_live_owners, max_live_repositories), "row", "left")
             .select("doc.doc_id", "base", F.coalesce("live", F.array().cast(NO_LIVE)).alias("live"),
                     F.coalesce("n_copied", F.lit(0)).alias("n_copied")))
 
@@ -132,7 +168,8 @@ def mask(text: Column, found: Column, placeholder: str = PLACEHOLDER) -> Column:
 
 
 def mask_credentials(docs: DataFrame, repository: str = "doc_id", owner: str = "source",
-                     max_live_owners: int = 1) -> DataFrame:
+                     max_live_owners: int = 1,
+                     max_live_repositories: int = MAX_LIVE_REPOSITORIES) -> DataFrame:
     """The documents with every credential in their text replaced.
 
     All columns and rows stay; a column ``n_chars`` follows the new text.  Only
@@ -142,8 +179,8 @@ def mask_credentials(docs: DataFrame, repository: str = "doc_id", owner: str = "
     rows = find_candidates(docs, repository, owner, docs.columns)
     undecided = F.size("random") > 0
     decided = rows.where(~undecided).select("doc", "base", F.array().cast(NO_LIVE).alias("live"))
-    judged = (rows.where(undecided).join(judge_candidates(rows, max_live_owners), "row")
-              .select("doc", "base", "live"))
+    verdicts = judge_candidates(rows, max_live_owners, max_live_repositories)
+    judged = rows.where(undecided).join(verdicts, "row").select("doc", "base", "live")
 
     def place(s: Column) -> Column:
         return F.struct(s["start"].alias("start"), s["end"].alias("end"))
