@@ -15,7 +15,7 @@ def no_spans() -> Column:
     return F.array().cast(f"array<{SPAN_TYPE}>")
 
 
-def match_spans(text: Column, pattern: str, kind: str) -> Column:
+def match_spans(text: Column, pattern: str | Column, kind: str) -> Column:
     """Leftmost non-overlapping matches of a pattern as an array of spans.
 
     ``start`` and ``end`` (exclusive) count code points; ``before`` ends with
@@ -41,7 +41,7 @@ def match_spans(text: Column, pattern: str, kind: str) -> Column:
 
     start_state = F.struct(F.lit(0).alias("at"), no_spans().alias("spans"))
     found = F.aggregate(parts, start_state, add, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(no_spans())
+    return F.when(F.rlike(text, F.lit(pattern)), found).otherwise(no_spans())
 
 
 def overlaps(span: Column, others: Column) -> Column:
