@@ -14,6 +14,7 @@ from pagetide.llm import (
     credentials,
     decontamination,
     language,
+    near_copies,
     near_duplicates,
     personal_data,
     piece_codec,
@@ -105,6 +106,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.join_similar(tables.read_table(spark, folder, DOCUMENTS))
 
 
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component of near copies, and whether it is the one to keep."""
+    return near_copies.find_near_copies(tables.read_table(spark, folder, DOCUMENTS))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learnt from three quarters of them."""
     docs = tables.read_table(spark, folder, DOCUMENTS)
