@@ -1,6 +1,6 @@
 """Corpus jobs over a table folder: ``(spark, folder) -> DataFrame``.
 
-They read ``documents``, ``pages`` and ``benchmark`` whole and reduce what the
+They read ``documents``, ``pages``, ``benchmark`` and ``embeddings`` whole and reduce what the
 operators find to one comparable row per input row.
 """
 
@@ -23,11 +23,14 @@ from pagetide.llm import (
     spans,
     token_counts,
     url_rules,
+    vector_codes,
+    whitening,
 )
 
 DOCUMENTS = "documents"
 PAGES = "pages"
 BENCHMARK = "benchmark"
+EMBEDDINGS = "embeddings"
 
 URL_RULES = (
     url_rules.Rule("allow", "org", "/"),
@@ -134,3 +137,17 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(ids, 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's code of 16 bytes, and what the compression loses."""
+    return vector_codes.compress_vectors(tables.read_table(spark, folder, EMBEDDINGS))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's values on the eight strongest components, whitened.
+
+    A deviation too large for 64 bits is null.
+    """
+    found = whitening.whiten(tables.read_table(spark, folder, EMBEDDINGS))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))

@@ -284,9 +284,8 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     nodes = stored(firsts.select(F.col("first.row").alias("node"), "content", "doc_id", "copies",
                                  "first.n_shingles", "first.bands", "first.signature"), "nodes")
     classes = components(find_links(nodes, signed))
-    placed = stored(nodes.join(sent_or_shuffled(classes), "node", "left")
-                    .select("content", "doc_id", "copies", F.coalesce("class", "node").alias("class")),
-                    "classes")
+    placed = stored(nodes.drop("bands", "signature").join(sent_or_shuffled(classes), "node", "left")
+                    .withColumn("class", F.coalesce("class", "node")), "classes")
     names = (placed.groupBy("class").agg(F.min("doc_id").alias("component_id"),
                                          F.sum("copies").alias("documents"))
              .where("documents > 1").drop("documents"))
