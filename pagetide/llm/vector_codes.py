@@ -3,9 +3,10 @@
 A vector is cut into parts, and each part is replaced by the number of the
 nearest entry of its codebook.  Parts and entries are compared after a
 Walsh-Hadamard transform, which multiplies every squared distance by the
-length of the transform.  Coefficients are added from slow to fast changing ones;
-an entry whose sum exceeds the distance of a known one is out before the rest is
-looked at.  No step rounds, so codes and errors are the same on every machine.
+length of the transform.  Coefficients are added from slow to fast changing ones.
+After the first half, the entry that leads sets a bound, and every entry beyond it
+is out before the rest is looked at.  No step rounds, so codes and errors are the
+same on every machine.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ ENTRIES = 64
 ROUNDS = 2
 #: Steps of the integer grid in a unit of a component.
 SCALE = 256
-#: Larger components could overflow a distance.
-LARGEST = 2 ** 20
+#: Larger components could overflow a distance in parts of up to 64 places.
+LARGEST = 2 ** 12
 
 
 def walsh_matrix(length: int) -> np.ndarray:
@@ -51,18 +52,24 @@ def on_grid(values: np.ndarray) -> np.ndarray:
 def nearest(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each part the nearest entry, the first of equals, and its squared distance."""
     walsh = walsh_matrix(parts.shape[1])
-    x, e = parts @ walsh, entries @ walsh
-    sums = (x[:, :1] - e[:, 0]) ** 2
-    known = ((x - e[sums.argmin(axis=1)]) ** 2).sum(axis=1)
-    row, entry = np.nonzero(sums <= known[:, None])
+    x, e = (parts @ walsh).T.copy(), (entries @ walsh).T.copy()
+    largest = (int(np.abs(x).max()) + int(np.abs(e).max())) ** 2 * len(x)
+    if largest < 2 ** 31:
+        x, e = x.astype(np.int32), e.astype(np.int32)
+    start = (len(x) + 1) // 2
+    sums = sum((x[k][:, None] - e[k]) ** 2 for k in range(start))
+    likely = sums.argmin(axis=1)
+    known = sum((x[k] - e[k][likely]) ** 2 for k in range(len(x)))
+    row, entry = np.divmod(np.flatnonzero(sums <= known[:, None]), e.shape[1])
     sums = sums[row, entry]
-    for k in range(1, x.shape[1]):
-        sums += (x[row, k] - e[entry, k]) ** 2
-        left = sums <= known[row]
+    for k in range(start, len(x)):
+        sums += (x[k][row] - e[k][entry]) ** 2
+        left = np.flatnonzero(sums <= known[row])
         row, entry, sums = row[left], entry[left], sums[left]
-    order = np.lexsort((entry, sums, row))
-    first = order[np.flatnonzero(np.diff(row[order], prepend=-1))]
-    return entry[first], sums[first] // x.shape[1]
+    # Rows are still in order, and the smallest pair of sum and entry wins.
+    best = np.minimum.reduceat(sums.astype(np.int64) * len(entries) + entry,
+                               np.flatnonzero(np.diff(row, prepend=-1)))
+    return best % len(entries), best // len(entries) // len(x)
 
 
 def assign(vectors: np.ndarray, codebooks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +129,7 @@ def encode_vectors(vectors: DataFrame, codebooks: np.ndarray) -> DataFrame:
     size = codebooks.shape[0] * codebooks.shape[2]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             codes, errors = assign(matrix(batch["embedding"], size), codebooks)
             yield pa.RecordBatch.from_arrays(
                 [batch["vec_id"], batch["label"],

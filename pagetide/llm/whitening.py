@@ -167,7 +167,7 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
     weights = axes[:, filled] / np.sqrt(variances[filled])
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             x = on_grid(matrix(batch["embedding"], size))
             yield pa.RecordBatch.from_arrays(
                 [batch["vec_id"], pa.array(np.full(len(x), n)), exact_deviations(x, n, sums),
