@@ -27,6 +27,13 @@ def parse_exact_timestamp(text: Column | str) -> Column:
     return F.when(t.rlike(EXACT_TIMESTAMP_PATTERN), F.try_make_timestamp_ntz(*parts))
 
 
+def utc_now() -> Column:
+    """The current time as a naive UTC timestamp."""
+    seconds = (F.unix_micros(F.current_timestamp()) / F.lit(10 ** 6).cast("decimal(7,0)")
+               ).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def hour_floor(ts: Column | str) -> Column:
     """The timestamp with minutes, seconds and fractions dropped."""
     t = _c(ts)
@@ -45,6 +52,13 @@ def hour_number(ts: Column | str) -> Column:
     return F.unix_date(view_date(t)).cast("bigint") * 24 + F.hour(t)
 
 
+def hour_from_number(number: Column | str) -> Column:
+    """The hour that :func:`hour_number` gives this number."""
+    day = F.date_from_unix_date(F.floor(_c(number) / 24).cast("int"))
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                F.pmod(_c(number), F.lit(24)).cast("int"), F.lit(0), F.lit(0))
+
+
 def minute_number(ts: Column | str) -> Column:
     """Whole minutes since 1970-01-01 00:00, whatever the session time zone."""
     return hour_number(ts) * 60 + F.minute(_c(ts))

@@ -1,4 +1,4 @@
-"""Hourly dump text: scanning files, parsing lines, quarantining bad lines.
+"""Hourly dump text: parsing lines, quarantining bad lines.
 
 A dump line is ``domain_code page_title count_views total_response_size``,
 separated by single spaces.  Parsing is positional and tolerant: quotes are
@@ -10,7 +10,7 @@ hour comes only from the file name, ``pageviews-yyyyMMdd-HH0000.gz``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.numbers import INTEGER_PATTERN, strict_long
@@ -90,29 +90,7 @@ def write_quarantine(bad: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(path))
 
 
-def scan_dump_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Raw lines of gzip dump files as (file_name, line_no, line).
-
-    Gzip files cannot be split, so each file is read by one task in order;
-    a line's position is its row id minus the first row id of its file, and
-    the per-file minimum is a one-row-per-file aggregate.
-    """
-    raw = (spark.read.option("lineSep", "\n").text(paths)
-           .select(F.col("_metadata.file_name").alias("file_name"),
-                   F.col("value").alias("line"),
-                   F.monotonically_increasing_id().alias("_id")))
-    first = raw.groupBy("file_name").agg(F.min("_id").alias("_first"))
-    return (raw.join(first, "file_name")
-            .select("file_name", (F.col("_id") - F.col("_first") + 1).alias("line_no"), "line"))
-
-
-def scan_dumps(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Typed page-view rows of dump files: hour from each file name."""
-    return parse_dump_lines(scan_dump_files(spark, paths))
-
-
 def distinct_parsed(parsed: DataFrame) -> DataFrame:
     """Parsed rows with a known hour, identical rows (hour and four fields) once."""
     cols = ["hour_ts", *[f.name for f in DUMP_LINE_FIELDS.fields]]
     return parsed.where(F.col("hour_ts").isNotNull()).select(*cols).distinct()
-

@@ -32,12 +32,12 @@ FETCH_STATUS = "hour_ts timestamp_ntz, file_name string, uri string, path string
                "status string, bytes long, error string"
 
 
-def _local(path: str) -> str:
+def mounted_folder(path: str) -> str:
     """The mounted folder behind a path; other storage is not written to."""
     path = path.removeprefix("file://")
     if "://" in path or path.startswith("file:"):
         raise ValueError(f"dump files can only be fetched to a mounted folder, not {path}")
-    return path
+    return path.rstrip("/")
 
 
 def _copy_one(uri: str, dest: str, timeout: float) -> tuple[str, int, str | None]:
@@ -71,7 +71,7 @@ def fetch_dumps(manifest: DataFrame, landing_dir: str, tasks: int = 32,
     the source).  Returns one status row per hour: fetched, present,
     missing or failed.  Runs when the result is acted on.
     """
-    root = _local(landing_dir).rstrip("/")
+    root = mounted_folder(landing_dir)
 
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
 
 from pagetide.functions import calendar as cal
 from pagetide.functions.titles import row_key
 from pagetide.operators import deliveries, ranks_over_time
-from pagetide.schemas import DELIVERY
+from pagetide.plans import loading
+from pagetide.schemas import BLACKLIST, DELIVERY
 
 
 def test_daylight_saving_gap_hour_keeps_its_stamp(spark):
@@ -42,3 +46,27 @@ def test_streaks_and_delays_do_not_break_when_clocks_change(spark):
         assert deliveries.delivery_audit(views).first().delay_minutes == 70
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/New_York", "UTC"])
+def test_a_correction_right_after_a_load_makes_its_hour_stale(spark, scratch_dir, zone):
+    """Arrival times are UTC, so the log of written hours must be UTC as well."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        hour = dt.datetime(2026, 3, 3, 4)
+
+        def delivery(landed: dt.datetime):
+            return spark.createDataFrame([(hour, "fr", "A", 1, 0, landed)], DELIVERY)
+
+        log = os.path.join(scratch_dir, "log")
+        loading.resume_load(delivery(now - dt.timedelta(hours=1)),
+                            spark.createDataFrame([], BLACKLIST),
+                            os.path.join(scratch_dir, "store"), log)
+        written = spark.read.parquet(log)
+        assert loading.stale_hours(delivery(now - dt.timedelta(minutes=1)), written).isEmpty()
+        late = delivery(now + dt.timedelta(minutes=10))
+        assert loading.stale_hours(late, written).count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
