@@ -31,3 +31,10 @@ def store_rows(spark: SparkSession, folder: str, store_path: str | None = None)
     if store_path is not None:
         return store.scan_store(spark, store_path)
     return ranking.top_pages_per_hour(views(spark, folder), blacklist(spark, folder))
+
+
+def covered_hours(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
+    """``hour_ts`` of every hour behind the store rows, those without pages included."""
+    if store_path is not None:
+        return store.stored_hours(spark, store_path)
+    return views(spark, folder).select("hour_ts").distinct()

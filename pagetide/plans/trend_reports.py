@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions import calendar as cal
 from pagetide.functions.titles import normalize_text, row_key, title_key
-from pagetide.operators import ranks_over_time, trends
+from pagetide.operators import bounds, ranks_over_time, trends
 from pagetide.operators.ranking import hourly_page_ranks as rank_pages
 from pagetide.operators.trends import PAGE
 from pagetide.plans import inputs
@@ -308,3 +308,12 @@ def event_subject_words(spark: SparkSession, folder: str, domain: str = "fr",
     store = trends.filter_domain(inputs.store_rows(spark, folder, store_path), domain)
     return trends.title_word_increase(store, F.col("view_date").between(
         F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+
+
+def swing_bounds(spark: SparkSession, folder: str, domain: str = "fr",
+                 store_path: str | None = None) -> DataFrame:
+    """Each page's stored swing with the smallest and largest swing it may have
+    had in truth, as the store lacks the hours in which a page was not on top."""
+    rows = trends.filter_domain(inputs.store_rows(spark, folder, store_path), domain)
+    hours = inputs.covered_hours(spark, folder, store_path)
+    return bounds.swing_bounds(rows, hours.select(cal.view_date("hour_ts").alias("view_date")))

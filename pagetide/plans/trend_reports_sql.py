@@ -295,3 +295,35 @@ SELECT word, pages, v_in / nullif(days_in, 0) AS period_daily,
        v_out / nullif(days_out, 0) AS other_daily,
        v_in / nullif(days_in, 0) - v_out / nullif(days_out, 0) AS increase
 FROM t, n"""
+
+SWING_BOUNDS_SQL = _W + """,
+days AS (SELECT DISTINCT CAST(hour_ts AS DATE) AS view_date FROM hourly_views),
+rows_ AS (SELECT *, coalesce(count_views, 0) AS views FROM store WHERE contains(domain_code, 'fr')),
+last_rank AS (SELECT hour_ts, view_date, domain_code, views FROM rows_ WHERE rank = 25 AND views > 0),
+pages AS (SELECT DISTINCT domain_code, page_title FROM rows_),
+page_hours AS (SELECT DISTINCT domain_code, page_title, hour_ts FROM rows_),
+lacking AS (
+  SELECT p.domain_code, p.page_title, l.view_date, sum(l.views) AS views
+  FROM pages p JOIN last_rank l ON l.domain_code = p.domain_code
+  LEFT JOIN page_hours h ON h.domain_code = p.domain_code
+    AND h.page_title IS NOT DISTINCT FROM p.page_title AND h.hour_ts = l.hour_ts
+  WHERE h.hour_ts IS NULL GROUP BY p.domain_code, p.page_title, l.view_date),
+bounds AS (
+  SELECT p.domain_code, p.page_title, d.view_date, s.views AS stored,
+         coalesce(s.views, 0) AS low, coalesce(s.views, 0) + coalesce(m.views, 0) AS high
+  FROM pages p CROSS JOIN days d
+  LEFT JOIN daily s ON s.domain_code = p.domain_code AND s.view_date = d.view_date
+    AND s.page_title IS NOT DISTINCT FROM p.page_title
+  LEFT JOIN lacking m ON m.domain_code = p.domain_code AND m.view_date = d.view_date
+    AND m.page_title IS NOT DISTINCT FROM p.page_title),
+widest AS (
+  SELECT a.domain_code, a.page_title, max(a.high - b.low) AS gap
+  FROM bounds a JOIN bounds b ON a.domain_code = b.domain_code
+    AND a.page_title IS NOT DISTINCT FROM b.page_title AND a.view_date <> b.view_date
+  GROUP BY a.domain_code, a.page_title)
+SELECT b.domain_code, b.page_title, CAST(max(stored) - min(stored) AS BIGINT) AS spread,
+       CAST(greatest(max(low) - min(high), 0) AS BIGINT) AS spread_low,
+       CAST(coalesce(any_value(w.gap), 0) AS BIGINT) AS spread_high
+FROM bounds b LEFT JOIN widest w ON w.domain_code = b.domain_code
+  AND w.page_title IS NOT DISTINCT FROM b.page_title
+GROUP BY b.domain_code, b.page_title"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from pagetide.functions import pct_variation, title_key
@@ -16,6 +17,7 @@ from pagetide.operators import (
     sketches,
     trends,
 )
+from pagetide.plans import inputs, trend_reports
 from pagetide.schemas import DELIVERY
 from pagetide.sources import dumps, requests
 
@@ -215,3 +217,37 @@ def test_category_ranks_share_places(spark):
     shares = {r.category: round(r.share, 3) for r in
               categories.category_shares(store, members.where("page_title <> 'A'")).collect()}
     assert shares == {"Towns": 0.536, "Ports": 0.464, None: 0.464}
+
+
+def test_subject_trend_has_two_orders(spark, odd):
+    def key(r, by):
+        change = (r.variation is None, -(r.variation or 0)) if by == "variation" else ()
+        return (*change, r.title_key, r.view_date) if change else (r.view_date, r.title_key)
+
+    found = {by: trend_reports.subject_trend(spark, odd, by=by).collect()
+             for by in ("variation", "view_date")}
+    for by, rows in found.items():
+        assert len(rows) > 5 and rows == sorted(rows, key=lambda r: key(r, by))
+    assert found["variation"] != found["view_date"]
+    with pytest.raises(ValueError):
+        trend_reports.subject_trend(spark, odd, by="title")
+
+
+def test_true_swings_lie_within_their_bounds(spark, sf001):
+    """The true totals come from all dump rows, not only the top 25."""
+    views = ranking.drop_blacklisted(deliveries.current_rows(inputs.views(spark, sf001)),
+                                     inputs.blacklist(spark, sf001))
+    usual = (views.groupBy("hour_ts", "domain_code", "page_title").agg(F.count("*").alias("n"))
+             .groupBy("domain_code", "page_title").agg(F.max("n").alias("n")).where("n = 1"))
+    days = views.select(F.to_date("hour_ts").alias("view_date")).distinct().count()
+    true = (views.groupBy("domain_code", "page_title", F.to_date("hour_ts").alias("d"))
+            .agg(F.sum(F.coalesce("count_views", F.lit(0))).alias("views"))
+            .groupBy("domain_code", "page_title")
+            .agg(F.max("views").alias("best"),
+                 F.when(F.count("*") < days, 0).otherwise(F.min("views")).alias("worst"))
+            .join(usual, ["domain_code", "page_title"]))
+    found = trend_reports.swing_bounds(spark, sf001).join(true, ["domain_code", "page_title"])
+    rows = found.selectExpr("best - worst as swing", "spread_low", "spread_high").collect()
+    assert len(rows) > 100
+    assert all(r.spread_low <= r.swing <= r.spread_high for r in rows)
+    assert any(r.spread_low > 0 for r in rows)
