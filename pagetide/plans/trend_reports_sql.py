@@ -299,7 +299,8 @@ FROM t, n"""
 SWING_BOUNDS_SQL = _W + """,
 days AS (SELECT DISTINCT CAST(hour_ts AS DATE) AS view_date FROM hourly_views),
 rows_ AS (SELECT *, coalesce(count_views, 0) AS views FROM store WHERE contains(domain_code, 'fr')),
-last_rank AS (SELECT hour_ts, view_date, domain_code, views FROM rows_ WHERE rank = 25 AND views > 0),
+last_rank AS (SELECT hour_ts, view_date, domain_code, views FROM rows_
+              WHERE rank = 25 AND views > 0),
 pages AS (SELECT DISTINCT domain_code, page_title FROM rows_),
 page_hours AS (SELECT DISTINCT domain_code, page_title, hour_ts FROM rows_),
 lacking AS (
