@@ -15,8 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.functions.arrays import with_value
 from pagetide.llm import spans as sp
-from pagetide.llm.working import stored, with_value
+from pagetide.llm.near_duplicates import sent_or_shuffled
+from pagetide.llm.working import stored
 
 KINDS = ("assign", "access", "hex")
 
@@ -43,6 +45,9 @@ READABLE = (rf"^[/_=-]*+(?:[A-Za-z_]++=)?+(?:{_UUID}"
             rf"|(?=.*(?:{_UUID}|[A-Za-z]{{5}}|(?:19|20)[0-9]{{2}}[/_-]?[01][0-9]))"
             rf"{_PLAIN}(?:[/_-]++{_PLAIN})++)[/_=-]*+$")
 
+#: Assigned values of letters alone, or digits alone, are words and numbers.
+MIXED = r"(?=.*[A-Za-z])(?=.*[0-9])"
+
 #: An owner uses a live credential in a few repositories; examples spread further.
 MAX_LIVE_REPOSITORIES = 10
 
@@ -112,19 +117,28 @@ def find_candidates(docs: DataFrame, repository: str, owner: str,
 
 def judge_candidates(rows: DataFrame, max_live_owners: int,
                      max_live_repositories: int) -> DataFrame:
-    """``row, live, n_copied`` of the rows with any candidate."""
+    """``row, live, exposed, n_copied`` of the rows with any candidate.
+
+    ``exposed`` holds all candidates that give access to something: those of
+    one owner, and of assigned values only those that aren't plain words.
+    """
     seen = (rows.select("row", "repository", "owner",
                         F.explode(F.concat("base", "random")).alias("s"))
-            .withColumn("key", F.sha2(F.coalesce(
-                F.nullif(F.regexp_extract("s.value", ASSIGNED, 1), F.lit("")),
-                F.col("s.value")), 256)))
-    copied = ((F.col("owners") > max_live_owners)
-              | (F.col("repositories") > max_live_repositories))
-    live = (F.col("s.kind") == "random") & ~copied
-    return (seen.join(ownership(seen), "key").groupBy("row")
-            .agg(F.array_sort(F.collect_list(F.when(live, F.struct(
-                "s.start", "s.end", "s.kind", "s.value")))).alias("live"),
-                F.count_if(copied).alias("n_copied")))
+            .withColumn("assigned", F.regexp_extract("s.value", ASSIGNED, 1))
+            .withColumn("key", F.sha2(F.coalesce(F.nullif("assigned", F.lit("")),
+                                                 F.col("s.value")), 256)))
+    copied = sent_or_shuffled(ownership(seen).where(
+        (F.col("owners") > max_live_owners) | (F.col("repositories") > max_live_repositories))
+        .select("key", F.lit(True).alias("copied")))
+    own = F.col("copied").isNull()
+    secret = ((F.col("s.kind") != "assign")
+              | F.col("assigned").rlike(MIXED) & ~F.col("assigned").rlike(READABLE))
+    span = F.struct("s.start", "s.end", "s.kind", "s.value")
+    return (seen.join(copied, "key", "left").groupBy("row")
+            .agg(F.array_sort(F.collect_list(F.when(own & (F.col("s.kind") == "random"), span)))
+                 .alias("live"),
+                 F.array_sort(F.collect_list(F.when(own & secret, span))).alias("exposed"),
+                 F.count_if(~own).alias("n_copied")))
 
 
 NO_LIVE = "array<struct<start:int,end:int,kind:string,value:string>>"
@@ -151,20 +165,10 @@ def scan_credentials(docs: DataFrame, repository: str = "doc_id", owner: str = "
 def mask(text: Column, found: Column, placeholder: str = PLACEHOLDER) -> Column:
     """The text with each span, and each run of overlapping spans, replaced.
 
-    Spans are ``start, end`` in order of their start.
+    Spans begin with ``start, end`` and are in order of their start.
     """
-    def add(state: Column, s: Column) -> Column:
-        kept = F.substr(text, state["at"] + 1, s["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(s["start"] < state["at"], state["parts"])
-            .otherwise(F.concat(state["parts"], F.array(kept, F.lit(placeholder)))).alias("parts"))
-
-    start_state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate(found, start_state, add, lambda state: F.concat(
-        F.array_join(state["parts"], ""),
-        F.substr(text, state["at"] + 1, F.length(text) - state["at"])))
-    return F.when(F.size(found) > 0, masked).otherwise(text)
+    return sp.replace_spans(text, found, lambda n, begins: F.when(begins, F.lit(placeholder))
+                            .otherwise(F.lit("")))
 
 
 def mask_credentials(docs: DataFrame, repository: str = "doc_id", owner: str = "source",
@@ -172,24 +176,20 @@ def mask_credentials(docs: DataFrame, repository: str = "doc_id", owner: str = "
                      max_live_repositories: int = MAX_LIVE_REPOSITORIES) -> DataFrame:
     """The documents with every credential in their text replaced.
 
-    All columns and rows stay; a column ``n_chars`` follows the new text.  Only
-    documents with random-looking tokens wait for the corpus-wide verdict, so
-    the texts of the others are not shuffled.
+    Widely copied examples stay, and so do words and numbers that only follow a
+    word such as "secret".  All columns and rows stay; a column ``n_chars`` follows
+    the new text.  Only documents with candidates wait for the corpus-wide verdict,
+    so the texts of the others are not shuffled.
     """
     rows = find_candidates(docs, repository, owner, docs.columns)
-    undecided = F.size("random") > 0
-    decided = rows.where(~undecided).select("doc", "base", F.array().cast(NO_LIVE).alias("live"))
+    undecided = F.size("base") + F.size("random") > 0
+    clean = rows.where(~undecided).select("doc", F.array().cast(NO_LIVE).alias("found"))
     verdicts = judge_candidates(rows, max_live_owners, max_live_repositories)
-    judged = rows.where(undecided).join(verdicts, "row").select("doc", "base", "live")
-
-    def place(s: Column) -> Column:
-        return F.struct(s["start"].alias("start"), s["end"].alias("end"))
-
-    both = (decided.union(judged)
-            .withColumn("found", F.array_sort(F.concat(F.transform("base", place),
-                                                       F.transform("live", place)))))
-    text = mask(F.col("doc.text"), F.col("found"))
-    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    judged = (rows.where(undecided).join(verdicts, "row")
+              .select("doc", F.col("exposed").alias("found")))
+    both = clean.union(judged)
+    changed = {"text": mask(F.col("doc.text"), F.col("found"))}
+    changed["n_chars"] = F.length(changed["text"]).cast("long")
     return both.select(*[
         F.when(F.size("found") > 0, changed[c]).otherwise(F.col("doc")[c]).alias(c)
         if c in changed else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.functions.arrays import with_value
 from pagetide.llm import spans as sp
 from pagetide.llm.near_duplicates import sent_or_shuffled
 from pagetide.llm.working import stored
@@ -41,10 +42,10 @@ EDGES = r"^[^\p{L}\p{N}\ue000]+|[^\p{L}\p{N}\ue000]+$"
 #: Around a value that is not part of a longer one.
 NOT_IN_WORD = r"(?<![\p{L}\p{N}\ue000]|[\p{L}\p{N}][._/@-])"
 WORD_ENDS = r"(?![\p{L}\p{N}\ue000]|[._/@-][\p{L}\p{N}])"
-#: Values with so many digits are never ordinary words.
-NUMBERED = r"(?:[^0-9]*+[0-9]){4}"
-#: Other values are, once they follow so many contexts that are not trusted.
-WORD_CONTEXTS = 5
+#: Only letters, or a number of up to four digits with or without letters behind it.
+WORD_LIKE = r"^(?:[\p{L}\p{M}'’-]++|[0-9]{1,4}+\p{L}*+)$"
+#: Such a value is an ordinary word if less of its contexts are trusted.
+WORD_SHARE = 0.2
 #: One in so many texts is read first, to settle the contexts of ordinary words.
 FIRST_PART = 8
 #: Characters in front of a seed that are searched for its context.
@@ -84,19 +85,10 @@ def pattern_spans(text: Column) -> Column:
 
 def hide(text: Column, found: Column) -> Column:
     """The text with every character of the spans replaced."""
-    def add(state: Column, s: Column) -> Column:
-        start = F.greatest(state["at"], s["start"])
-        end = F.greatest(state["at"], s["end"])
-        return F.struct(end.alias("at"), F.concat(
-            state["parts"], F.array(F.substr(text, state["at"] + 1, start - state["at"]),
-                                    F.repeat(F.lit(HIDDEN), end - start))).alias("parts"))
-
     places = F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"),
                                                                 s["end"].alias("end"))))
-    start_state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    hidden = F.aggregate(places, start_state, add, lambda state: F.concat(
-        F.array_join(state["parts"], ""), F.substr(text, state["at"] + 1, F.length(text))))
-    return F.when(F.size(found) > 0, hidden).otherwise(text)
+    return with_value(places, lambda p: sp.replace_spans(
+        text, p, lambda n, begins: F.repeat(F.lit(HIDDEN), n)))
 
 
 def _context_id(first: Column, second: Column) -> Column:
@@ -171,6 +163,23 @@ def trusted_contexts(rows: DataFrame, seeds: DataFrame, known: DataFrame, min_se
     return confident(open_, followers), followers
 
 
+def ordinary_words(places: DataFrame, values: DataFrame, followers: DataFrame,
+                   trusted: DataFrame) -> DataFrame:
+    """``value`` of the words that stand in all sorts of contexts.
+
+    Only the share of trusted contexts counts, so it doesn't matter how large the
+    corpus is.  Contexts are counted by sketches, so frequent words are not
+    written out.
+    """
+    words = sent_or_shuffled(values.select("value").where(F.col("value").rlike(WORD_LIKE)))
+    total = places.join(words, "value").groupBy("value").agg(
+        F.approx_count_distinct("context", 0.02).alias("contexts"))
+    introduced = (followers.join(trusted.select("context"), "context").groupBy("value")
+                  .agg(F.count("*").alias("trusted")))
+    return (total.join(introduced, "value")
+            .where(F.col("trusted") < WORD_SHARE * F.col("contexts")).select("value"))
+
+
 def discover_identifiers(rows: DataFrame, rounds: int, min_seeds: int,
                          min_confidence: float) -> DataFrame | None:
     """``row, context, value, kind, score`` wherever a value stands that trusted
@@ -190,13 +199,11 @@ def discover_identifiers(rows: DataFrame, rounds: int, min_seeds: int,
                              F.max("confidence").alias("score")), "values")
         if values.isEmpty():
             return None
-        value = F.regexp_replace("word", EDGES, "").alias("value")
-        places = stored(words_in_context(rows).select("row", "context", value)
-                        .join(values, "value"), "places")
-        ordinary = (places.where(~F.col("value").rlike(NUMBERED)).select("value", "context")
-                    .distinct().join(trusted, "context", "left_anti").groupBy("value").count()
-                    .where(F.col("count") >= WORD_CONTEXTS))
-        found = stored(places.join(ordinary, "value", "left_anti"), "places")
+        places = words_in_context(rows).select(
+            "row", "context", F.regexp_replace("word", EDGES, "").alias("value"))
+        ordinary = ordinary_words(places, values, followers, trusted)
+        named = values.join(ordinary, "value", "left_anti")
+        found = stored(places.join(sent_or_shuffled(named), "value"), "places")
         known = first.unionByName(found.where("context is not null")
                                   .select("context", "value", "kind", "score").distinct())
     return found

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.working import stored, with_value
+from pagetide.functions.arrays import with_value
+from pagetide.llm.working import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 MIN_WORDS = 50
