@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions import calendar as cal
+from pagetide.functions.arrays import fold_entries
 from pagetide.functions.numbers import abs_variation, pct_variation
 
 PAGE = ["domain_code", "page_title"]
@@ -161,20 +162,18 @@ def smoothed_series(daily: DataFrame, alpha: float = 0.3,
     Each series is gathered, one entry per day, and folded once from its start.
     """
     keys = keys or PAGE
-    day = "struct<view_date:date,views:bigint,smoothed:double>"
 
-    def add(done: Column, today: Column) -> Column:
+    def smooth(previous: Column, today: Column) -> tuple[Column, Column]:
         views = today["views"].cast("double")
-        smoothed = F.coalesce(views * alpha + F.get(done, F.size(done) - 1)["smoothed"]
-                              * (1.0 - alpha), views)
-        return F.concat(done, F.array(F.struct(
-            today["view_date"].alias("view_date"), today["views"].alias("views"),
-            smoothed.alias("smoothed"))))
+        smoothed = F.coalesce(views * alpha + previous * (1.0 - alpha), views)
+        return smoothed, F.array(smoothed)
 
     series = daily.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("view_date", "views"))).alias("days"))
-    folded = F.aggregate("days", F.array().cast(f"array<{day}>"), add)
-    return series.select(*keys, F.inline(folded))
+    smoothed = fold_entries(F.col("days"), F.lit(None).cast("double"), smooth, "double")
+    return series.select(*keys, F.inline(F.zip_with("days", smoothed, lambda day, value: F.struct(
+        day["view_date"].alias("view_date"), day["views"].alias("views"),
+        value.alias("smoothed")))))
 
 
 def bucket_views(store: DataFrame, grain: str, keys: list[str], days: int = 3) -> DataFrame:
