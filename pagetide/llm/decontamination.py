@@ -15,11 +15,14 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from pagetide.llm.working import keep_texts, share_package
 
 #: Edits allowed, as a share of an item's characters.
 ERROR_RATE = 0.08
+#: Shorter items, such as "yes" or a number, don't tell that a text was copied.
+LEAST_CHARS = 25
 #: Characters of benchmark items that are searched for in one pass.
 BLOCK_CHARS = 4_000_000
 
@@ -28,7 +31,8 @@ _BLANKS = "\t\n\v\f\r"
 #: Length of the substrings counted before edits are.
 GRAM = 5
 
-HITS = "doc_id long, item_id long, start int, end int, edits int"
+PLACES = "start int, end int, edits int"
+HIT_NAMES = ["doc_id", "item_id", "start", "end", "edits"]
 
 
 def fold(text: str) -> str:
@@ -42,6 +46,11 @@ def fold(text: str) -> str:
     return lower
 
 
+def _in_word(text: str, at: int) -> bool:
+    """Whether a place lies between two characters of one word."""
+    return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+
+
 class Needle:
     """An item to look for, with the bit masks of its characters."""
 
@@ -102,7 +111,11 @@ class Needle:
         end = start + last
         start = max(start, end - len(self.text) - self.max_edits)
         _, length = self._best_end(text[start:end][::-1], self.reversed_masks, True)
-        return end - length, end, edits
+        start = end - length
+        # An item too short for edits would be found within longer words.
+        if not self.max_edits and (_in_word(text, start) or _in_word(text, end)):
+            return None
+        return start, end, edits
 
 
 class Searcher:
@@ -120,7 +133,7 @@ class Searcher:
         self.automaton.make_automaton()
 
     def search(self, text: str) -> Iterator[tuple[int, int, int, int]]:
-        """``item_id, start, end, edits`` of the best match of each item found."""
+        """``item_id, start, end, edits`` of every separate match of each item."""
         text = fold(text)
         begins: dict[int, set[int]] = {}
         for end, places in self.automaton.iter(text):
@@ -128,10 +141,16 @@ class Searcher:
                 begins.setdefault(n, set()).add(end - offset)
         for n, starts in begins.items():
             needle = self.needles[n]
-            found = [m for s, e in self._stretches(needle, sorted(starts), len(text))
-                     if (m := needle.locate(text, s, e))]
-            if found:
-                yield needle.item_id, *min(found, key=lambda m: (m[2], m[0]))
+            taken: list[tuple[int, int, int]] = []
+            for s, e in self._stretches(needle, sorted(starts), len(text)):
+                match = needle.locate(text, s, e)
+                if match and taken and match[0] < taken[-1][1]:
+                    # Neighbouring stretches overlap, and the better match counts.
+                    taken[-1] = min(taken[-1], match, key=lambda m: (m[2], m[0]))
+                elif match:
+                    taken.append(match)
+            for match in taken:
+                yield needle.item_id, *match
 
     @staticmethod
     def _stretches(needle: Needle, starts: list[int], size: int) -> Iterator[tuple[int, int]]:
@@ -169,13 +188,17 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame,
                             error_rate: float = ERROR_RATE) -> DataFrame:
     """Benchmark items found in documents: ``doc_id, item_id, start, end, edits``.
 
-    One row per document and item found, at its best match; positions count
-    code points.  Clean documents, and null or empty texts, have no rows.  A
-    large benchmark is searched block by block, each against all documents.
+    One row per separate match; positions count code points.  Items too short to
+    allow an edit are found as whole words only.  Repeated rows are each searched.
+    Clean documents, and null or empty texts, have no rows.  A large benchmark is
+    searched block by block, each against all documents.
     """
     spark = docs.sparkSession
     share_package(spark.sparkContext)
-    found = spark.createDataFrame([], HITS)
+    ids = [df.schema[c].dataType for df, c in ((docs, "doc_id"), (benchmark, "item_id"))]
+    hits = f"doc_id {ids[0].simpleString()}, item_id {ids[1].simpleString()}, {PLACES}"
+    types = [*map(to_arrow_type, ids), pa.int32(), pa.int32(), pa.int32()]
+    found = spark.createDataFrame([], hits)
     for block in item_blocks(benchmark, error_rate):
         def search(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             searcher = Searcher(*block.value)
@@ -184,21 +207,22 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame,
                         for hit in searcher.search(text.as_py())]
                 columns = zip(*rows) if rows else [[]] * 5
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, _HIT_TYPES)], names=_HIT_NAMES)
+                    [pa.array(c, t) for c, t in zip(columns, types)], names=HIT_NAMES)
 
         found = found.unionByName(docs.where(F.col("text") != "").select("doc_id", "text")
-                                  .mapInArrow(search, HITS))
+                                  .mapInArrow(search, hits))
     return found
 
 
-_HIT_NAMES = ["doc_id", "item_id", "start", "end", "edits"]
-_HIT_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
-
-
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame,
-                      error_rate: float = ERROR_RATE) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    for block in item_blocks(benchmark, error_rate):
+                      error_rate: float = ERROR_RATE,
+                      least_chars: int = LEAST_CHARS) -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns.
+
+    Items of fewer than ``least_chars`` characters occur anywhere and don't count.
+    """
+    long_enough = benchmark.where(F.length(F.trim("text")) >= least_chars)
+    for block in item_blocks(long_enough, error_rate):
         def start(block=block):
             searcher = Searcher(*block.value)
             return lambda text: next(searcher.search(text or ""), None) is None

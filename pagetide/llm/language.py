@@ -128,12 +128,18 @@ def identify_languages(docs: DataFrame, profiles: Mapping[str, list[int]]) -> Da
             .select("doc_id", F.col("p.lang").alias("lang_pred"), "p.score"))
 
 
+def lowest_score(labelled: DataFrame, profiles: Mapping[str, list[int]]) -> float:
+    """The lowest score of a document that is told to have its own label, ``lang``."""
+    told = identify_languages(labelled.select(F.col("lang").alias("doc_id"), "text"), profiles)
+    return told.where(F.col("doc_id") == F.col("lang_pred")).agg(F.min("score")).first()[0] or 0.0
+
+
 def keep_identified(docs: DataFrame, profiles: Mapping[str, list[int]],
                     min_score: float = 0.1) -> DataFrame:
     """The documents, with all their columns, that resemble a known language.
 
-    Texts without letters, and those that share next to no n-grams with any
-    profile, go.  With no profile at all, nothing can be told and all stay.
+    Texts without letters, and those whose score with every profile is below
+    ``min_score``, go.  With no profile at all, nothing can be told and all stay.
     """
     def start():
         identifier = Identifier(profiles)

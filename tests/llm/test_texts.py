@@ -146,6 +146,31 @@ def test_contaminated_documents(spark, monkeypatch):
         assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
 
 
+def test_short_items_are_whole_words_and_drop_no_document(spark):
+    benchmark = spark.createDataFrame([("q1", "yes"), ("q2", "42"), ("q3", " ".join(words(9, 4)))],
+                                      "item_id string, text string")
+    texts = {"a": "I saw it yesterday in room 1420", "b": "Yes, 42 or yes",
+             "c": f"{' '.join(words(9, 4))} and {' '.join(words(9, 4))}"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    found = decontamination.find_benchmark_passages(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, texts[r.doc_id][r.start:r.end]) for r in found) == [
+        ("b", "q1", "Yes"), ("b", "q1", "yes"), ("b", "q2", "42"),
+        *[("c", "q3", " ".join(words(9, 4)))] * 2]
+    kept = decontamination.drop_contaminated(docs, benchmark)
+    assert sorted(r.doc_id for r in kept.collect()) == ["a", "b"]
+
+
+def test_texts_in_unknown_languages_score_below_labelled_ones(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    profiles = language.learn_profiles(docs)
+    least = 0.9 * language.lowest_score(docs, profiles)
+    strange = spark.createDataFrame([(1, " ".join(words(200, 8))), (2, "zqx " * 50)],
+                                    "doc_id long, text string")
+    assert language.keep_identified(strange, profiles, least).count() == 0
+    labelled = docs.where("lang is not null")
+    assert language.keep_identified(labelled, profiles, least).count() >= 0.99 * labelled.count()
+
+
 def brute_force(rows: list[tuple]) -> Counter:
     """``doc_id, class_id, n_links`` by comparing all pairs."""
     sets = []
