@@ -20,6 +20,8 @@ from pagetide.llm.working import keep_texts, share_package
 PROFILE_SIZE = 400
 MAX_GRAM = 3
 UNDETERMINED = "und"
+#: Texts whose n-grams a task holds at once.
+PARCEL = 500
 
 
 @lru_cache(maxsize=1)
@@ -59,7 +61,8 @@ def learn_profiles(labelled: DataFrame) -> dict[str, list[int]]:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
+            parcels = batch.groupby(["lang", np.arange(len(batch)) // PARCEL])["text"]
+            for (lang, _), texts in parcels:
                 old, n = sums.get(lang, (np.empty(0, np.int64), np.empty(0, np.int64)))
                 parts = [np.unique(gram_codes(t), return_counts=True) for t in texts]
                 grams, at = np.unique(np.concatenate([old, *[p[0] for p in parts]]),
