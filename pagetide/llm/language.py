@@ -20,6 +20,8 @@ from pagetide.llm.working import keep_texts, share_package
 PROFILE_SIZE = 400
 MAX_GRAM = 3
 UNDETERMINED = "und"
+#: Labelled documents that set the lowest accepted score.
+SCORED = 20_000
 #: Texts whose n-grams a task holds at once.
 PARCEL = 500
 
@@ -131,9 +133,16 @@ def identify_languages(docs: DataFrame, profiles: Mapping[str, list[int]]) -> Da
             .select("doc_id", F.col("p.lang").alias("lang_pred"), "p.score"))
 
 
-def lowest_score(labelled: DataFrame, profiles: Mapping[str, list[int]]) -> float:
-    """The lowest score of a document that is told to have its own label, ``lang``."""
-    told = identify_languages(labelled.select(F.col("lang").alias("doc_id"), "text"), profiles)
+def lowest_score(labelled: DataFrame, profiles: Mapping[str, list[int]],
+                 at_most: int = SCORED) -> float:
+    """The lowest score of a document that is told to have its own label, ``lang``.
+
+    About ``at_most`` documents are scored, picked by a hash of their text.
+    """
+    labelled = labelled.where("text is not null and lang is not null")
+    picked = F.pmod(F.xxhash64("text"), F.lit(max(1, labelled.count()))) < at_most
+    told = identify_languages(labelled.where(picked).select(F.col("lang").alias("doc_id"), "text"),
+                              profiles)
     return told.where(F.col("doc_id") == F.col("lang_pred")).agg(F.min("score")).first()[0] or 0.0
 
 

@@ -46,7 +46,7 @@ class Codec:
         self.automaton.make_automaton()
         self.longest_run = max(len(p) for p in self.known.ids if not p.strip(SPACE))
         self.pairs: dict[int, bool] = {}
-        self.units = Memo(self._encode_unit, 250_000)
+        self.units = Memo(self._encode_unit, 100_000)
         self.texts = [p.replace(SPACE, " ") for p in self.known.pieces]
         for byte, i in enumerate(self.known.byte_ids[:128]):
             self.texts[i] = chr(byte)
