@@ -1,10 +1,9 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
-MinHash signatures are arranged as a forest: each tree orders the documents by
-a sequence of signature values, and documents that share a prefix of it are
-candidates.  Long prefixes come first and join the bulk of every group of
-copies; prefixes are then shortened until pairs at the threshold are found with
-the wanted recall.  Every candidate link is verified on the texts.
+Documents that share a band of MinHash values are candidates.  Longer bands come
+first and join the bulk of every group of copies; the shorter ones find pairs at
+the threshold with the wanted recall.  Every candidate link is verified on the
+texts.
 
 Groups of copies may hold a large part of the corpus, so their pairs are never
 listed.  Documents with the same shingles count as one from the start.  The
@@ -156,20 +155,20 @@ def sent_or_shuffled(ids: DataFrame) -> DataFrame:
 
 def verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a, b`` whose texts are at least as similar as the threshold."""
-    def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shingler()
         for batch in batches:
             kept = []
             for x, y in zip(batch["text_a"], batch["text_b"]):
-                x, y = own.shingles(x), own.shingles(y)
+                x, y = own.shingles(x.as_py()), own.shingles(y.as_py())
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 kept.append(common / (len(x) + len(y) - common) >= threshold)
-            yield batch.loc[kept, ["a", "b"]]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     of_a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     of_b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     with_texts = of_a.join(sent_or_shuffled(pairs), "a").join(of_b, "b")
-    return stored(with_texts.mapInPandas(similar, "a long, b long"), "links")
+    return stored(with_texts.mapInArrow(similar, "a long, b long"), "links")
 
 
 def components(links: DataFrame) -> DataFrame:
