@@ -1,16 +1,17 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
-Documents that share a band of MinHash values are candidates.  Longer bands come
-first and join the bulk of every group of copies; the shorter ones find pairs at
-the threshold with the wanted recall.  Every candidate link is verified on the
-texts.
+The MinHash signatures form a forest: each tree reads them from another place on,
+and documents below one of its branches share a prefix.  The search starts at long
+prefixes, which join the bulk of every group of copies, and shortens them step by
+step for what is still apart, until pairs at the threshold are found with the
+wanted recall.  Every link is verified on the texts.
 
 Groups of copies may hold a large part of the corpus, so their pairs are never
-listed.  Documents with the same shingles count as one from the start.  The
-others are first linked to one member of their group; after that only pairs
-from different groups are compared.  Where few documents share a prefix these
-pairs are listed, and in a crowd the texts meet in blocks of bounded size, which
-return links or counts, not pairs.
+listed.  Documents with the same shingles count as one from the start.  At every
+length, a document is compared with one other class below its branches.  Only at
+the last length do all classes that are left meet: where few documents share a
+prefix their pairs are listed, and in a crowd the texts meet in blocks of bounded
+size, which return links or counts, not pairs.
 """
 
 from __future__ import annotations
@@ -30,22 +31,33 @@ from pagetide.llm.working import share_package, stored
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 TREES = 20
+#: Each tree starts so many values after the one before it.
+TREE_STEP = 5
 LONGEST_PREFIX = 10
 RECALL = 0.999
 #: Rows of ids that are broadcast, some 50 MB; beyond, Spark shuffles the texts.
 BROADCAST_ROWS = 2_000_000
 #: Pairs are listed for prefixes that at most so many nodes share.
 CROWD = 40
-#: Larger crowds are compared in blocks of about so many texts.
+#: Larger crowds are compared in blocks of about so many texts, or fewer long ones.
 BLOCK = 1000
+BLOCK_SHINGLES = 1_000_000
 
 
-def prefix_length(threshold: float = THRESHOLD, trees: int = TREES,
-                  recall: float = RECALL) -> int:
-    """The longest prefix at which some tree brings a pair at the threshold
-    together with the wanted probability."""
-    return next((n for n in range(LONGEST_PREFIX, 1, -1)
-                 if 1 - (1 - threshold ** n) ** trees >= recall), 1)
+def prefix_lengths(threshold: float = THRESHOLD, recall: float = RECALL) -> list[int]:
+    """Lengths of prefixes to search, from long to short.
+
+    Of the pairs at the threshold, each length misses at most a tenth of what the
+    one before it missed, and the last one reaches the recall.
+    """
+    def missed(length: int) -> float:
+        return (1 - threshold ** length) ** TREES
+
+    lengths = [LONGEST_PREFIX]
+    while missed(lengths[-1]) > 1 - recall and lengths[-1] > 1:
+        lengths.append(next((n for n in range(lengths[-1] - 1, 1, -1)
+                             if missed(n) <= missed(lengths[-1]) / 10), 1))
+    return lengths
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -59,15 +71,12 @@ class Shingler:
     """Shingle sets and MinHash signatures of texts, as 64-bit hashes."""
 
     def __init__(self):
-        self.short = prefix_length()
-        n = TREES * self.short
+        n = TREES * TREE_STEP
         # Odd multipliers, the same in every process.
         numbers = _mixed(np.arange(SHINGLE_WORDS + 2 * n, dtype=np.uint64)) | np.uint64(1)
         self.place, rest = numbers[:SHINGLE_WORDS], numbers[SHINGLE_WORDS:]
         self.factor = rest[:n, None].astype(np.uint32)
         self.shift = rest[n:2 * n, None].astype(np.uint32)
-        # Tree t reads the signature from its own place on, around the end.
-        self.order = (np.arange(TREES)[:, None] * self.short + np.arange(LONGEST_PREFIX)) % n
 
     def shingles(self, text: str | None) -> np.ndarray:
         """Distinct shingles; a text of fewer words than one has a single one."""
@@ -81,21 +90,16 @@ class Shingler:
         h = np.sort(_mixed(sum(h[i:n + i] * self.place[i] for i in range(SHINGLE_WORDS))))
         return h[np.concatenate([[True], h[1:] != h[:-1]])]
 
-    def prefixes(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A key per tree for the long and the short prefix of its values."""
-        signature = np.full(len(self.factor), np.iinfo(np.uint32).max, np.uint32)
+    def signature(self, shingles: np.ndarray) -> bytes:
+        """Two bytes of each MinHash value.  The first values follow again at the
+        end, for the last trees."""
+        least = np.full(len(self.factor), np.iinfo(np.uint32).max, np.uint32)
         upper = (shingles >> np.uint64(32)).astype(np.uint32)
         for at in range(0, len(upper), 4096):
             part = upper[None, at:at + 4096] * self.factor + self.shift
-            np.minimum(signature, part.min(axis=1), out=signature)
-        keys = np.arange(1, TREES + 1, dtype=np.uint64)
-        values = signature.astype(np.uint64)[self.order]
-        short = keys
-        for i in range(LONGEST_PREFIX):
-            keys = _mixed(keys ^ values[:, i])
-            if i + 1 == self.short:
-                short = keys
-        return keys.view(np.int64), short.view(np.int64)
+            np.minimum(least, part.min(axis=1), out=least)
+        values = _mixed(least.astype(np.uint64)).astype("<u2")
+        return np.concatenate([values, values[:LONGEST_PREFIX - TREE_STEP]]).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -104,43 +108,64 @@ def shingler() -> Shingler:
 
 
 def sign(docs: DataFrame) -> DataFrame:
-    """Number the documents and add their keys: ``row, doc, content, long, short``.
+    """Number the documents and sign them: ``row, doc, content, n_shingles, signature``.
 
     ``doc`` holds all columns of the input.  ``content`` is a 128-bit hash of
     the shingle set, null for a text without words.
     """
-    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shingler()
         for batch in batches:
-            content, keys = [], []
+            content, sizes, signatures = [], [], []
             for text in batch["doc"].field("text"):
                 shingles = own.shingles(text.as_py())
                 content.append(xxhash.xxh3_128_hexdigest(shingles.tobytes())
                                if len(shingles) else None)
-                keys.append(own.prefixes(shingles) if len(shingles) else ([], []))
+                sizes.append(len(shingles))
+                signatures.append(own.signature(shingles) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["doc"], pa.array(content, pa.string()),
-                 pa.array([k[0] for k in keys], pa.list_(pa.int64())),
-                 pa.array([k[1] for k in keys], pa.list_(pa.int64()))],
-                names=["row", "doc", "content", "long", "short"])
+                 pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary())],
+                names=["row", "doc", "content", "n_shingles", "signature"])
 
     share_package(docs.sparkSession.sparkContext)
     numbered = docs.select(F.monotonically_increasing_id().alias("row"),
                            F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
     doc_type = numbered.schema["doc"].dataType.simpleString()
     return stored(numbered.mapInArrow(
-        add_keys, f"row long, doc {doc_type}, content string, long array<long>, short array<long>"),
+        add_signatures,
+        f"row long, doc {doc_type}, content string, n_shingles long, signature binary"),
         "signatures")
 
 
-def shared_prefixes(nodes: DataFrame, keys: str) -> DataFrame:
-    """``prefix, node, first``: prefixes that several nodes share, with the
-    smallest of these nodes."""
-    entries = nodes.select(F.explode(keys).alias("prefix"), "node")
+def branches(length: int):
+    """The branch of every tree that a signature lies on, at a length of prefix."""
+    return F.expr(f"transform(sequence(0, {TREES - 1}), tree -> xxhash64(tree, "
+                  f"substring(signature, {2 * TREE_STEP} * tree + 1, {2 * length})))")
+
+
+def shared_prefixes(nodes: DataFrame, length: int) -> DataFrame:
+    """``prefix, node``: prefixes that several nodes share."""
+    entries = nodes.select(F.explode(branches(length)).alias("prefix"), "node")
     shared = (entries.groupBy("prefix")
               .agg(F.min("node").alias("first"), F.max("node").alias("last"))
-              .where("first < last").select("prefix", "first"))
-    return entries.join(shared, "prefix")
+              .where("first < last").select("prefix"))
+    return entries.join(sent_or_shuffled(shared), "prefix")
+
+
+def other_classes(placed: DataFrame, length: int) -> DataFrame:
+    """Pairs ``a, b`` of each node with one of another class that shares a prefix.
+
+    ``placed`` has ``node, signature, class``.  Every prefix proposes the first
+    node of its smallest class.
+    """
+    entries = placed.select(F.explode(branches(length)).alias("prefix"), "node", "class")
+    firsts = (entries.groupBy("prefix")
+              .agg(F.min(F.struct("class", "node")).alias("first"), F.max("class").alias("last"))
+              .where("first.class < last").select("prefix", "first"))
+    return (entries.join(sent_or_shuffled(firsts), "prefix").where("class != first.class")
+            .groupBy(F.col("node").alias("b")).agg(F.min("first.node").alias("a"))
+            .select("a", "b"))
 
 
 def sent_or_shuffled(ids: DataFrame) -> DataFrame:
@@ -216,13 +241,14 @@ def in_blocks(members: DataFrame, group: str, texts: DataFrame) -> DataFrame:
     Any two members meet in exactly one pair of blocks; ``own`` is a member's
     block.  A group of one block is dealt out once.
     """
-    blocks = members.groupBy(group).agg(
-        F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
+    blocks = members.groupBy(group).agg(F.greatest(
+        F.ceil(F.count("*") / F.lit(BLOCK)),
+        F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES))).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     return (members.join(blocks, group).withColumn("own", own).join(texts, "node")
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
-            .drop("blocks", "other"))
+            .drop("blocks", "other", "n_shingles"))
 
 
 def similar_members(members: pd.DataFrame, wanted: np.ndarray,
@@ -268,34 +294,40 @@ def link_between_classes(entries: DataFrame, texts: DataFrame, threshold: float)
     shared = (entries.groupBy("prefix")
               .agg(F.min("class").alias("main"), F.max("class").alias("last"),
                    F.count("*").alias("nodes")).where("main < last"))
-    entries = stored(entries.join(shared, "prefix").select("prefix", "node", "class", "main",
-                                                           "nodes"), "prefixes")
+    entries = stored(entries.join(sent_or_shuffled(shared.drop("last")), "prefix"), "prefixes")
     few, crowds = entries.where(F.col("nodes") <= CROWD), entries.where(F.col("nodes") > CROWD)
     return (verify(listed_pairs(few), texts, threshold)
             .union(link_crowds(crowds.drop("nodes"), texts, threshold)))
 
 
 def find_classes(signed: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame]:
-    """Classes of near duplicates: ``node, content, copies, doc_id, class`` and
-    the texts ``node, text`` of the nodes that had a candidate.
+    """Classes of near duplicates: ``node, content, copies, doc_id, n_shingles, class``
+    and the texts ``node, text`` of the nodes that had a candidate.
 
     A node stands for all documents with the same shingles.
     """
     firsts = (signed.where("content is not null").groupBy("content")
-              .agg(F.min(F.struct("row", "long", "short")).alias("first"),
+              .agg(F.min(F.struct("row", "n_shingles", "signature")).alias("first"),
                    F.count("*").alias("copies"), F.min("doc.doc_id").alias("doc_id")))
     nodes = stored(firsts.select(F.col("first.row").alias("node"), "content", "copies", "doc_id",
-                                 "first.long", "first.short"), "nodes")
-    entries = stored(shared_prefixes(nodes, "short"), "prefixes")
+                                 "first.n_shingles", "first.signature"), "nodes")
+    lengths = prefix_lengths(threshold)
+    entries = stored(shared_prefixes(nodes, lengths[-1]), "prefixes")
+    # Who shares a long prefix also shares its beginning.
+    candidates = sent_or_shuffled(entries.select("node").distinct())
     texts = stored(signed.select(F.col("row").alias("node"), F.col("doc.text").alias("text"))
-                   .join(sent_or_shuffled(entries.select("node").distinct()), "node", "left_semi"),
-                   "texts")
+                   .join(candidates, "node", "left_semi"), "texts")
+    near = stored(nodes.select("node", "n_shingles", "signature")
+                  .join(candidates, "node", "left_semi"), "candidates")
 
-    to_first = (shared_prefixes(nodes, "long").union(entries).where("first < node")
-                .groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a")).select("a", "b"))
-    links = verify(to_first, texts, threshold)
-    links = links.union(link_between_classes(with_classes(entries, links), texts, threshold))
-    return with_classes(nodes.drop("long", "short"), links), texts
+    placed, links = near.withColumn("class", F.col("node")), None
+    for length in lengths:
+        found = verify(other_classes(placed, length), texts, threshold)
+        links = found if links is None else links.union(found)
+        placed = stored(with_classes(near, links), "classes")
+    entries = entries.join(placed.select("node", "n_shingles", "class"), "node")
+    links = links.union(link_between_classes(entries, texts, threshold))
+    return with_classes(nodes.drop("signature"), links), texts
 
 
 def count_links(classes: DataFrame, texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -304,7 +336,7 @@ def count_links(classes: DataFrame, texts: DataFrame, threshold: float = THRESHO
     The texts of a class meet in blocks, which return one count per text.
     """
     large = classes.groupBy("class").agg(F.count("*").alias("n")).where("n > 1").select("class")
-    members = classes.select("class", "node", "copies").join(large, "class")
+    members = classes.select("class", "node", "copies", "n_shingles").join(large, "class")
 
     def count(members: pd.DataFrame) -> pd.DataFrame:
         copies, links = members["copies"].to_numpy(), np.zeros(len(members), np.int64)

@@ -171,7 +171,7 @@ def test_texts_in_unknown_languages_score_below_labelled_ones(spark, sf001):
     assert language.keep_identified(labelled, profiles, least).count() >= 0.99 * labelled.count()
 
 
-def brute_force(rows: list[tuple]) -> Counter:
+def brute_force(rows: list[tuple], threshold: float = 0.8) -> Counter:
     """``doc_id, class_id, n_links`` by comparing all pairs."""
     sets = []
     for _, text in rows:
@@ -180,7 +180,7 @@ def brute_force(rows: list[tuple]) -> Counter:
     links = defaultdict(set)
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and len(a & b) >= 0.8 * len(a | b):
+            if a and b and len(a & b) >= threshold * len(a | b):
                 links[i].add(j)
                 links[j].add(i)
     out = Counter()
@@ -219,6 +219,23 @@ def test_near_duplicates_equal_brute_force(spark, copies, monkeypatch):
     assert Counter(map(tuple, near_duplicates.join_similar(docs).collect())) == expected
 
 
+def test_prefixes_shorten_until_the_recall_is_reached(spark, copies):
+    assert near_duplicates.prefix_lengths(0.8) == [10, 7, 5]
+    assert near_duplicates.prefix_lengths(0.99) == [10]
+    assert near_duplicates.prefix_lengths(0.3)[-1] == 1
+    few = [row for row in copies if row[0] is None or row[0] < 5000]
+    docs = spark.createDataFrame(few, "doc_id long, text string")
+    found = Counter(map(tuple, near_duplicates.join_similar(docs, 0.6).collect()))
+    assert found == brute_force(few, 0.6)
+
+
+def test_long_texts_meet_in_smaller_blocks(spark, copies, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 5000)
+    docs = spark.createDataFrame(copies, "doc_id long, text string")
+    found = Counter(map(tuple, near_duplicates.join_similar(docs).collect()))
+    assert found == brute_force(copies)
+
+
 def test_one_document_of_each_group_stays(spark, copies):
     docs = spark.createDataFrame(copies, "doc_id long, text string").withColumn("row", F.lit("x"))
     kept = near_duplicates.drop_near_duplicates(docs)
