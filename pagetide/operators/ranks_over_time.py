@@ -9,36 +9,39 @@ from pagetide.functions import calendar as cal
 from pagetide.operators.trends import PAGE, views_or_zero
 
 
-def _hour() -> F.Column:
-    return F.expr("INTERVAL 1 HOUR")
-
-
-def best_rank_per_hour(store: DataFrame) -> DataFrame:
-    """One row per (hour_ts, domain_code, page_title): the better rank when a
-    page holds two in one hour."""
-    return store.groupBy("hour_ts", *PAGE).agg(F.min("rank").alias("rank"))
+def next_to_hour_before(store: DataFrame) -> DataFrame:
+    """Each page's rank next to its rank one hour earlier.
+
+    One row per page and hour in which it is stored or was an hour before:
+    ``hour_ts, domain_code, page_title, rank, before, is_stored, was_stored``.
+    Every stored row counts for its own hour and for the next, so no join is
+    needed.  Rows are dealt by hour and domain, whose pages are few, and later
+    steps per hour and domain need no further shuffle.  A page that holds two
+    ranks in an hour has the better one.
+    """
+    rank, unknown = F.col("rank").cast("int"), F.lit(None).cast("int")
+    own = F.struct(F.col("hour_ts"), rank.alias("rank"), unknown.alias("before"),
+                   F.lit(True).alias("is_stored"))
+    later = F.struct((F.col("hour_ts") + F.expr("INTERVAL 1 HOUR")).alias("hour_ts"),
+                     unknown.alias("rank"), rank.alias("before"), F.lit(False).alias("is_stored"))
+    return (store.where("hour_ts IS NOT NULL AND domain_code IS NOT NULL")
+            .select(*PAGE, F.explode(F.array(own, later)).alias("at")).select(*PAGE, "at.*")
+            .repartition("hour_ts", "domain_code").groupBy("hour_ts", *PAGE)
+            .agg(F.min("rank").alias("rank"), F.min("before").alias("before"),
+                 F.bool_or("is_stored").alias("is_stored"),
+                 F.bool_or(~F.col("is_stored")).alias("was_stored")))
 
 
 def hourly_rank_changes(store: DataFrame) -> DataFrame:
     """Each page-hour's rank next to its rank one hour earlier in the same domain.
 
-    The previous hour is found by shifting every row one hour forward and
-    joining on the hour, which is a plain equi-join; rows for hours in which
-    a domain stored nothing are dropped with a semi join.
+    Hours in which a domain stored nothing are left out.
     """
-    best = best_rank_per_hour(store)
-    cur = best.alias("c")
-    prev = best.select((F.col("hour_ts") + _hour()).alias("hour_ts"), *PAGE,
-                       F.col("rank").alias("prev_rank")).alias("p")
-    keys = ["hour_ts", *PAGE]
-    joined = cur.join(prev, [F.col(f"c.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys],
-                      "full_outer")
-    out = joined.select(*[F.coalesce(F.col(f"c.{k}"), F.col(f"p.{k}")).alias(k) for k in keys],
-                        F.col("c.rank").cast("int").alias("rank"),
-                        F.col("p.prev_rank").cast("int").alias("prev_rank"))
-    active = store.select("hour_ts", "domain_code").distinct()
-    return (out.join(active, ["hour_ts", "domain_code"], "left_semi")
-            .withColumn("change", (F.col("prev_rank") - F.col("rank")).cast("int")))
+    hour = Window.partitionBy("hour_ts", "domain_code")
+    return (next_to_hour_before(store)
+            .withColumn("active", F.bool_or("is_stored").over(hour)).where("active")
+            .select("hour_ts", *PAGE, "rank", F.col("before").alias("prev_rank"),
+                    (F.col("before") - F.col("rank")).alias("change")))
 
 
 def top_rank_streaks(store: DataFrame) -> DataFrame:
@@ -73,19 +76,12 @@ def rank_volatility(store: DataFrame) -> DataFrame:
 
     Midnight is compared with 23:00 of the day before.
     """
-    best = best_rank_per_hour(store)
-    later = best.select((F.col("hour_ts") + _hour()).alias("hour_ts"), *PAGE,
-                        F.col("rank").alias("before"))
-    keys = ["hour_ts", *PAGE]
-    c, p = best.alias("c"), later.alias("p")
-    moved = (c.join(p, [F.col(f"c.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys], "left")
-             .groupBy("c.hour_ts", "c.domain_code")
-             .agg(F.count_if(F.col("before").isNull()).alias("entered"),
-                  F.count_if(F.col("before") != F.col("rank")).alias("moved")))
-    follows = (later.select("hour_ts", "domain_code").distinct()
-               .withColumn("compared", F.lit(True)))
-    hours = moved.join(follows, ["hour_ts", "domain_code"], "left")
+    hours = (next_to_hour_before(store).groupBy("hour_ts", "domain_code")
+             .agg(F.bool_or("is_stored").alias("active"), F.bool_or("was_stored").alias("compared"),
+                  F.count_if(F.col("is_stored") & ~F.col("was_stored")).alias("entered"),
+                  F.count_if(F.col("before") != F.col("rank")).alias("moved"))
+             .where("active"))
     return hours.groupBy(cal.view_date("hour_ts").alias("view_date"), "domain_code").agg(
-        F.count("compared").alias("compared_hours"),
+        F.count_if("compared").alias("compared_hours"),
         F.avg(F.when(F.col("compared"), F.col("entered"))).alias("avg_entered"),
         F.avg(F.when(F.col("compared"), F.col("moved"))).alias("avg_moved"))
