@@ -22,6 +22,9 @@ MAX_GRAM = 3
 UNDETERMINED = "und"
 #: Labelled documents that set the lowest accepted score.
 SCORED = 20_000
+#: Stands for a word border; below every letter, and not zero, so that no n-gram
+#: has the number of a shorter one.
+BORDER = 1
 #: Texts whose n-grams a task holds at once.
 PARCEL = 500
 
@@ -38,10 +41,10 @@ def gram_codes(text: str) -> np.ndarray:
     A run of other characters is one border.  A border alone is no n-gram.
     """
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")
-    points = np.where(_letters()[points], points, 0).astype(np.int64)
-    points = np.concatenate([[0], points, [0]])
-    points = points[(points != 0) | np.concatenate([[True], points[:-1] != 0])]
-    codes, found = points, [points[points != 0]]
+    points = np.where(_letters()[points], points, BORDER).astype(np.int64)
+    points = np.concatenate([[BORDER], points, [BORDER]])
+    points = points[(points != BORDER) | np.concatenate([[True], points[:-1] != BORDER])]
+    codes, found = points, [points[points != BORDER]]
     for n in range(2, MAX_GRAM + 1):
         codes = codes[:-1] << 21 | points[n - 1:]
         found.append(codes)

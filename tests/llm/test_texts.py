@@ -97,6 +97,37 @@ def test_language_of_texts_without_letters_and_unknown_scripts(spark):
     assert [tuple(r) for r in kept.collect()] == [(3, "the dog", "x")]
 
 
+def frequent_grams(texts: list[str]) -> list[str]:
+    """The 400 most frequent runs of one to three letters or word borders."""
+    counts: Counter = Counter()
+    for text in texts:
+        marked = re.sub("\x01+", "\x01", "\x01" + "".join(
+            c if c.isalpha() else "\x01" for c in text.lower()) + "\x01")
+        counts.update(marked[i:i + n] for n in (1, 2, 3) for i in range(len(marked) - n + 1)
+                      if marked != "\x01" and marked[i:i + n] != "\x01")
+    return sorted(counts, key=lambda g: (-counts[g], len(g), g))[:400]
+
+
+def test_languages_equal_brute_force_distances(spark):
+    pick = random.Random(5)
+    letters = {"aa": "abcdefgh", "bb": "defghijklé", "cc": "жзиклмabc"}
+    made = [(lang, "".join(pick.choices(own + " .", k=pick.randint(1, 900))))
+            for lang, own in letters.items() for _ in range(12)]
+    made += [("cc", "long " * 60_000), *made[:3]]
+    profiles = {lang: frequent_grams([t for of, t in made if of == lang]) for lang in letters}
+    learned = language.learn_profiles(spark.createDataFrame(made, "lang string, text string"))
+
+    texts = [t for _, t in made] + ["", "?!", "a", "éé жз", "\U0001d400 b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in language.identify_languages(docs, learned).collect():
+        top = frequent_grams([texts[row.doc_id]])
+        away = {lang: sum(abs(own.index(g) - i) if g in own else 400 for i, g in enumerate(top))
+                for lang, own in profiles.items()}
+        best = min(sorted(away), key=away.get) if top else "und"
+        assert row.lang_pred == best
+        assert row.score == pytest.approx(1 - away[best] / (400 * len(top)) if top else 0)
+
+
 def fewest_edits(item: str, text: str) -> int:
     row = [0] * (len(text) + 1)
     for i, c in enumerate(item, 1):
@@ -270,6 +301,21 @@ def test_a_group_larger_than_a_shard_is_divided(spark):
     assert len(sizes) == 8 and max(sizes) - min(sizes) <= 0.1 * sum(sizes) / 8
 
 
+def test_best_fit_equals_looking_at_every_bin():
+    pick = random.Random(9)
+    for _ in range(200):
+        sizes = [pick.randint(1, 60) for _ in range(pick.randint(0, 80))]
+        room: list[int] = []
+        expected = [0] * len(sizes)
+        for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+            fitting = [b for b in range(len(room)) if room[b] >= sizes[i]]
+            if not fitting:
+                room.append(100)
+            expected[i] = min(fitting, key=lambda b: room[b], default=len(room) - 1)
+            room[expected[i]] -= sizes[i]
+        assert shards.best_fit(sizes, 100) == expected
+
+
 def test_best_fit_prefers_the_fullest_bin():
     assert shards.best_fit([5, 4, 3, 2, 1], 6) == [0, 1, 2, 1, 0]
     assert shards.best_fit([], 6) == []
