@@ -67,6 +67,25 @@ def test_change_points_find_a_level_shift_and_none_in_noise(spark):
     assert by_page["Step"][0].change_date == dt.date(2031, 3, 13)
 
 
+def test_change_points_of_many_pages_equal_a_search_per_page(spark):
+    rng = np.random.default_rng(8)
+    series = {f"P{i}": [int(v) for level in rng.integers(0, 900, rng.integers(1, 5))
+                        for v in level + rng.integers(0, 20, rng.integers(1, 12))]
+              for i in range(60)}
+    expected = set()
+    for title, values in series.items():
+        x = np.array(values, float)
+        cuts = models.level_starts(x, 4.0)
+        for a, t, b in zip([0, *cuts], cuts, [*cuts[1:], len(x)]):
+            expected.add((title, dt.date(2031, 3, 3) + dt.timedelta(days=t), x[a:t].mean(),
+                          x[t:b].mean(), t - a, b - t))
+    got = models.change_points(_daily(spark, series)).collect()
+    assert len(expected) > 20 and len(got) == len(expected)
+    assert {(r.page_title, r.change_date, r.mean_before, r.mean_after, r.days_before,
+             r.days_after) for r in got} == expected
+    assert all(r["shift"] == r.mean_after - r.mean_before for r in got)
+
+
 def test_binary_segmentation_equals_exhaustive_best_single_split():
     x = np.array([5, 6, 5, 7, 20, 21, 19, 22, 20], float)
 
