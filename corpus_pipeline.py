@@ -28,10 +28,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     A text may score a tenth lower than the labelled documents.
     """
-    labelled = docs.where(~language.in_holdout(F.col("doc_id")))
-    profiles = language.learn_profiles(labelled)
-    return language.keep_identified(docs, profiles,
-                                    0.9 * language.lowest_score(labelled, profiles))
+    labelled = ~language.in_holdout(F.col("doc_id"))
+    profiles = language.learn_profiles(docs.where(labelled))
+    return language.keep_like_labelled(docs, labelled, profiles)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,13 +15,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.working import keep_texts, share_package
+from pagetide.llm.near_duplicates import sent_or_shuffled
+from pagetide.llm.working import keep_texts, share_package, stored
 
 PROFILE_SIZE = 400
 MAX_GRAM = 3
 UNDETERMINED = "und"
-#: Labelled documents that set the lowest accepted score.
-SCORED = 20_000
 #: Stands for a word border; below every letter, and not zero, so that no n-gram
 #: has the number of a shorter one.
 BORDER = 1
@@ -136,17 +135,15 @@ def identify_languages(docs: DataFrame, profiles: Mapping[str, list[int]]) -> Da
             .select("doc_id", F.col("p.lang").alias("lang_pred"), "p.score"))
 
 
-def lowest_score(labelled: DataFrame, profiles: Mapping[str, list[int]],
-                 at_most: int = SCORED) -> float:
-    """The lowest score of a document that is told to have its own label, ``lang``.
+def _lowest(told: DataFrame) -> float:
+    """The lowest score in ``lang, lang_pred, score`` where both languages agree."""
+    return told.where(F.col("lang") == F.col("lang_pred")).agg(F.min("score")).first()[0] or 0.0
 
-    About ``at_most`` documents are scored, picked by a hash of their text.
-    """
-    labelled = labelled.where("text is not null and lang is not null")
-    picked = F.pmod(F.xxhash64("text"), F.lit(max(1, labelled.count()))) < at_most
-    told = identify_languages(labelled.where(picked).select(F.col("lang").alias("doc_id"), "text"),
-                              profiles)
-    return told.where(F.col("doc_id") == F.col("lang_pred")).agg(F.min("score")).first()[0] or 0.0
+
+def lowest_score(labelled: DataFrame, profiles: Mapping[str, list[int]]) -> float:
+    """The lowest score of all documents that are told to have their own label, ``lang``."""
+    told = identify_languages(labelled.select(F.col("lang").alias("doc_id"), "text"), profiles)
+    return _lowest(told.withColumnRenamed("doc_id", "lang"))
 
 
 def keep_identified(docs: DataFrame, profiles: Mapping[str, list[int]],
@@ -166,3 +163,22 @@ def keep_identified(docs: DataFrame, profiles: Mapping[str, list[int]],
         return passes
 
     return keep_texts(docs, start) if profiles else docs
+
+
+def keep_like_labelled(docs: DataFrame, labelled: Column, profiles: Mapping[str, list[int]],
+                       share: float = 0.9) -> DataFrame:
+    """The documents, with all their columns, that score at least ``share`` of the
+    lowest score of all ``labelled`` ones (see ``lowest_score``).
+
+    Every text is scored once.  Its score is written beside its checksum, by which
+    those that score too low are left out when the texts are read again.
+    """
+    if not profiles:
+        return docs
+    docs_with_text = docs.where("text is not null")
+    row = F.struct(F.sha2("text", 256).alias("key"), F.when(labelled, F.col("lang")).alias("lang"))
+    told = stored(identify_languages(docs_with_text.select(row.alias("doc_id"), "text"), profiles)
+                  .select("doc_id.*", "lang_pred", "score"), "languages")
+    strange = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < share * _lowest(told))
+    dropped = sent_or_shuffled(told.where(strange).select("key").distinct())
+    return docs_with_text.join(dropped, F.sha2("text", 256) == dropped["key"], "left_anti")

@@ -202,6 +202,35 @@ def test_texts_in_unknown_languages_score_below_labelled_ones(spark, sf001):
     assert language.keep_identified(labelled, profiles, least).count() >= 0.99 * labelled.count()
 
 
+def test_the_lowest_score_is_that_of_all_labelled_documents(spark):
+    usual = "the cat sat on the mat and looked at the rain"
+    short = ["the cat", "rain on", "the rain", "on the mat"]
+    docs = spark.range(60_000).select(F.lit("en").alias("lang"), F.coalesce(
+        F.get(F.array(*map(F.lit, short)), F.col("id").cast("int")), F.lit(usual)).alias("text"))
+    profiles = language.learn_profiles(docs)
+    told = language.Identifier(profiles)
+    assert language.lowest_score(docs, profiles) == min(
+        told.identify(text)[1] for text in [usual, *short])
+
+
+def test_documents_like_labelled_ones_stay(spark, sf001):
+    docs = (spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+            .select("doc_id", "text", "lang"))
+    strange = spark.createDataFrame(
+        [(-1, " ".join(words(200, 8)), None), (-2, "zqx " * 50, "en"), (-2, "zqx " * 50, None),
+         (-3, None, "en"), (-4, "12 + 3", "en"), (-5, "", None)], docs.schema)
+    labelled = F.col("doc_id") >= 0
+    profiles = language.learn_profiles(docs)
+    kept = language.keep_like_labelled(docs.union(strange), labelled, profiles)
+    least = 0.9 * language.lowest_score(docs, profiles)
+    expected = language.keep_identified(docs.union(strange), profiles, least)
+    assert kept.columns == docs.columns
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(
+        r.doc_id for r in expected.collect())
+    assert kept.where(~labelled).isEmpty()
+    assert language.keep_like_labelled(strange, labelled, {}).count() == strange.count()
+
+
 def brute_force(rows: list[tuple], threshold: float = 0.8) -> Counter:
     """``doc_id, class_id, n_links`` by comparing all pairs."""
     sets = []
