@@ -121,6 +121,24 @@ def test_every_page_with_views_gets_a_cluster(spark, odd):
     assert got.count() == viewed.count()
 
 
+def test_clustering_works_out_each_profile_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(total):
+        seen.add(1)
+        return total
+
+    # Invented profiles: each page is viewed in a single hour.
+    hours = [F.when(F.col("id") % 24 == h, 1.0).otherwise(0.0).alias(f"h{h:02d}")
+             for h in range(24)]
+    profiles = spark.range(48).select(
+        F.lit("en").alias("domain_code"), F.col("id").cast("string").alias("page_title"), *hours,
+        F.udf(counted, "long")(F.col("id") + 1).alias("total_views"), F.lit(1).alias("days"),
+        F.when(F.col("id") > 9, 1.0).otherwise(0.5).alias("peak_day_share"))
+    assert len(models.traffic_clusters(profiles, k=3).collect()) == 48
+    assert seen.value == 48
+
+
 def test_clusters_separate_made_up_day_and_night_pages(spark):
     # Invented hourly profiles: daytime pages peak at noon, night pages at 3 a.m.
     rows = []
