@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import gzip
+import io
 import sys
 import urllib.error
 import urllib.request
@@ -65,13 +66,13 @@ def read_dump(uri: str, name: str, hour: dt.datetime | None,
     source = open_uri(uri, timeout)
     if source is None:
         return
-    with source, gzip.GzipFile(fileobj=source) as text:
+    with source, io.BufferedReader(gzip.GzipFile(fileobj=source), 1 << 20) as text:
         lines: list[str | None] = [None]
         first = 0
         while lines:
             n = len(lines)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([hour] * n, pa.timestamp("us")), pa.array([name] * n),
+                [pa.repeat(pa.scalar(hour, pa.timestamp("us")), n), pa.repeat(name, n),
                  pa.array(range(first, first + n), pa.int64()), pa.array(lines, pa.string())],
                 names=["hour_ts", "file_name", "line_no", "line"])
             first += n

@@ -17,15 +17,20 @@ from pagetide.functions.numbers import INTEGER_PATTERN, strict_long
 from pagetide.schemas import DUMP_LINE_FIELDS
 
 # File name of an hourly dump; groups are year, month, day and hour.
+# A match has them at fixed places.
 DUMP_FILE_PATTERN = r"^pageviews-(\d{4})(\d{2})(\d{2})-(\d{2})0000\.gz$"
 
+# Four fields, the last two of them numbers that fit 64 bits by their length.
+PLAINLY_GOOD = r"\A[^ ]* [^ ]* [0-9]{1,18} [0-9]{1,18}\z"
+
 LINE_KEYS = ["file_name", "line_no"]
 
 
 def hour_from_file_name(name: Column | str) -> Column:
     """The hour a dump file covers, from its name; null when the name does not match."""
     n = F.col(name) if isinstance(name, str) else name
-    parts = [F.regexp_extract(n, DUMP_FILE_PATTERN, i).cast("int") for i in range(1, 5)]
+    places = [(11, 4), (15, 2), (17, 2), (20, 2)]
+    parts = [F.substring(n, start, length).cast("int") for start, length in places]
     return F.when(n.rlike(DUMP_FILE_PATTERN),
                   F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0)))
 
@@ -79,8 +84,13 @@ def bad_line_reason(line: Column) -> Column:
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """Every line that does not parse into four fields with integer numbers,
-    with the first reason that applies."""
-    return (lines.select(*LINE_KEYS, "line", bad_line_reason(F.col("line")).alias("reason"))
+    with the first reason that applies.
+
+    Nearly all lines are plainly good, which one look tells; only the rest are
+    taken apart."""
+    good = F.coalesce(F.col("line").rlike(PLAINLY_GOOD), F.lit(False))
+    reason = bad_line_reason(F.col("line"))
+    return (lines.where(~good).select(*LINE_KEYS, "line", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 

@@ -251,3 +251,16 @@ def test_true_swings_lie_within_their_bounds(spark, sf001):
     assert len(rows) > 100
     assert all(r.spread_low <= r.swing <= r.spread_high for r in rows)
     assert any(r.spread_low > 0 for r in rows)
+
+
+def test_quarantine_has_every_line_that_has_a_reason(spark):
+    # Made-up lines, most of them bad on purpose.
+    texts = ["en A 1 2", "en A 1 2\n", "en A 1 2 ", " A 1 2", "en  1 2", "en A +1 -2", "en A 1",
+             "en A x 2", "en A 1 x", f"en A {'9' * 18} 0", f"en A {'9' * 19} 0", "en A 1 ٣",
+             "en A\nB 1 2", "", "  ", None]
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)],
+                                  "file_name string, line_no long, line string")
+    reasons = lines.select("line_no", dumps.bad_line_reason(F.col("line")).alias("reason"))
+    expected = {tuple(r) for r in reasons.where("reason is not null").collect()}
+    got = dumps.quarantine_bad_lines(lines).select("line_no", "reason").collect()
+    assert len(got) == len(expected) > 8 and {tuple(r) for r in got} == expected
