@@ -5,6 +5,9 @@ the text up to there: the one that the last token before it tolerates as a
 neighbour.  An automaton lists the pieces that end at each position, a pair
 test picks the right one, and the ids are read off backwards.  The work is
 linear in the length of the text, with no queue of merges.
+
+Words are looked up many at a time among those encoded last, which Arrow arrays
+hold in little memory; only the others are encoded.
 """
 
 from __future__ import annotations
@@ -12,15 +15,16 @@ from __future__ import annotations
 import codecs
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain, groupby
+from itertools import groupby, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from pagetide.llm.pieces import SPACE, model_bytes, split_units, vocabulary
-from pagetide.llm.working import Memo, share_package
+from pagetide.llm.working import MAX_REMEMBERED_CHARS, share_package
 
 #: A token that stands for one character outside the vocabulary.
 UNKNOWN = -1
@@ -28,8 +32,13 @@ UNKNOWN = -1
 #: Pair tests remembered at a time.
 MAX_PAIRS = 250_000
 
-#: Documents whose ids are handed over at a time.
-SLICE_ROWS = 256
+#: Words remembered with their ids.
+MAX_WORDS = 300_000
+
+#: Bytes of text, give or take a document, that are encoded at a time.
+SLICE_BYTES = 2 << 20
+
+IDS = pa.list_(pa.int32())
 
 
 #: Bytes that form no character become one replacement character each.
@@ -46,7 +55,8 @@ class Codec:
         self.automaton.make_automaton()
         self.longest_run = max(len(p) for p in self.known.ids if not p.strip(SPACE))
         self.pairs: dict[int, bool] = {}
-        self.units = Memo(self._encode_unit, 100_000)
+        #: Units and their ids, those used last in front.
+        self.units, self.unit_ids = pa.array([], pa.string()), pa.array([], IDS)
         self.texts = [p.replace(SPACE, " ") for p in self.known.pieces]
         for byte, i in enumerate(self.known.byte_ids[:128]):
             self.texts[i] = chr(byte)
@@ -70,7 +80,8 @@ class Codec:
         if len(self.pairs) >= MAX_PAIRS:
             self.pairs.clear()
         a, b = self.known.pieces[left], self.known.pieces[right]
-        answer = self.pairs[left << 32 | right] = self._merge([*a, *b]) == [a, b]
+        answer = self.pairs[left << 32 | right] = (
+            a + b not in self.known.scores and self._merge([*a, *b]) == [a, b])
         return answer
 
     def _encode_word(self, word: str) -> list[int]:
@@ -119,8 +130,33 @@ class Codec:
                 at += len(self.known.pieces[i])
         return tuple(out)
 
+    def _remember(self, units: pa.Array, ids: pa.Array, used: np.ndarray) -> None:
+        """Keep the units used now and, as far as there is room, those used before."""
+        unused = np.ones(len(units), bool)
+        unused[used] = False
+        order = np.concatenate([used, np.flatnonzero(unused)])
+        short = pc.less_equal(pc.utf8_length(units), MAX_REMEMBERED_CHARS)
+        kept = order[short.to_numpy(zero_copy_only=False)[order]][:MAX_WORDS]
+        self.units, self.unit_ids = units.take(pa.array(kept)), ids.take(pa.array(kept))
+
+    def encode_all(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids of each text."""
+        split = [pa.array(split_units(t), pa.string()) for t in texts]
+        found = pa.concat_arrays([self.units[:0], *split]).dictionary_encode()
+        places = pc.index_in(found.dictionary, self.units)
+        new = found.dictionary.filter(places.is_null())
+        new_ids = pa.array([self._encode_unit(u) for u in new.to_pylist()], IDS)
+        units = pa.concat_arrays([new, self.units])
+        ids = pa.concat_arrays([new_ids, self.unit_ids])
+        used = places.fill_null(0).to_numpy() + len(new)
+        used[places.is_null().to_numpy(zero_copy_only=False)] = np.arange(len(new))
+        self._remember(units, ids, used)
+        by_unit = ids.take(pa.array(used[found.indices.to_numpy()]))
+        ends = np.cumsum([0, *map(len, split)])
+        return pa.ListArray.from_arrays(by_unit.offsets.take(pa.array(ends)), by_unit.values)
+
     def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.units.__getitem__, split_units(text))))
+        return self.encode_all([text])[0].as_py()
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of ids: pieces side by side, runs of byte tokens as UTF-8,
@@ -156,15 +192,15 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
         own = codec(model.value)
         for batch in batches:
             # Small results keep a worker's memory low.
-            for at in range(0, len(batch), SLICE_ROWS):
-                part = batch.slice(at, SLICE_ROWS)
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
+            for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+                part = batch.slice(start, end - start)
                 texts = [t.as_py() or "" for t in part["text"]]
-                ids = [own.encode(t) for t in texts]
-                decoded = [own.decode(i) for i in ids]
+                ids = own.encode_all(texts)
+                decoded = [own.decode(i.values.to_numpy().tolist()) for i in ids]
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array([np.array(i, np.int32) for i in ids],
-                                              pa.list_(pa.int32())),
-                     pa.array(decoded, pa.string()),
+                    [part["doc_id"], ids, pa.array(decoded, pa.string()),
                      pa.array([d == t for d, t in zip(decoded, texts)], pa.bool_())],
                     names=["doc_id", "ids", "decoded", "exact"])
 

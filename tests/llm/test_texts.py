@@ -58,6 +58,28 @@ def test_decoding_any_ids_of_pieces_equals_the_library():
         assert codec.decode(ids) == codec.known.library.decode(ids)
 
 
+def test_words_of_many_texts_are_encoded_once(monkeypatch):
+    codec = piece_codec.Codec(pieces.model_bytes())
+    library, plain, encoded = codec.known.library, codec._encode_unit, []
+    monkeypatch.setattr(piece_codec, "MAX_WORDS", 500)
+    monkeypatch.setattr(codec, "_encode_unit", lambda u: encoded.append(u) or plain(u))
+    texts = ["x" * 100, "", *(" ".join(words(300, seed)) for seed in range(10))] * 2
+    assert codec.encode_all(texts).to_pylist() == library.encode(texts)
+    assert len(encoded) == len(set(encoded)) > len(codec.units) == 500
+    encoded.clear()
+    assert codec.encode_all(texts[1:3]).to_pylist() == library.encode(texts[1:3])
+    assert not encoded
+    assert codec.encode_all(texts[::-1]).to_pylist() == library.encode(texts[::-1])
+
+
+def test_large_texts_keep_their_ids(spark):
+    texts = [None, "a bc " * 300_000, "", "d  e" * 300_000, "f", "gh " * 900_000, "i"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    library = pieces.vocabulary(pieces.model_bytes()).library
+    found = {r.doc_id: r.ids for r in piece_codec.encode_documents(docs).collect()}
+    assert found == {i: library.encode(t or "") for i, t in enumerate(texts)}
+
+
 def test_token_counts_equal_the_library(odd_texts):
     counter = token_counts.Counter(pieces.model_bytes())
     library = pieces.vocabulary(pieces.model_bytes()).library
