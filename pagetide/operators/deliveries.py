stream_spike_alerts: read a batch twice and only the days near it

Symptom: Each micro-batch of stream_spike_alerts read its delivery files six times and the whole page store and table of daily views, so a batch cost more the longer the stream had run.
Evidence: Spark's event log of one whole run over 677,790 dump rows: 4,237,235 rows read from delivery files, 2,625,481 from the store and 1,132,731 from daily views. The joins with the days of a batch did not prune folders.
Fix: The latest deliveries of a batch are found once and used for ranking, emptied hours and days. The days to read are passed as literals, which skips the folders of all others, and two copies written before the actual tables are gone. stream_hourly_ingest and stream_daily_page_views share this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1364 -> 1045 s, shuffle 2.84 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 14.77 -> 6.55 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4624 -> 3700 s, shuffle 16.23 -> 16.22 GB, spill 0.00 -> 0.00 GB, read 83.80 -> 37.69 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1140 -> 1038 s, shuffle 2.81 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 14.44 -> 6.41 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -31,9 +31,14 @@ def latest_deliveries(views: DataFrame) -> DataFrame:
     return views.groupBy("hour_ts").agg(F.max("landed_at").alias("landed_at"))
 
 
-def latest_rows(views: DataFrame) -> DataFrame:
-    """Raw rows of each hour's latest delivery, repeats kept."""
-    return views.join(F.broadcast(latest_deliveries(views)), DELIVERY_KEYS, "left_semi")
+def latest_rows(views: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """Raw rows of each hour's latest delivery, repeats kept.
+
+    ``latest`` is the result of :func:`latest_deliveries` if the caller has it
+    already, which saves a pass over ``views``.
+    """
+    latest = latest_deliveries(views) if latest is None else latest
+    return views.join(F.broadcast(latest), DELIVERY_KEYS, "left_semi")
 
 
 def distinct_rows(views: DataFrame) -> DataFrame:

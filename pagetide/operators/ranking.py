@@ -75,11 +75,12 @@ def hourly_page_ranks(views: DataFrame, blacklist: DataFrame, n: int = 100) -> D
                          "page_title", "count_views", "total_response_size")
 
 
-def top_pages_per_hour(views: DataFrame, blacklist: DataFrame,
-                       n: int = STORE_DEPTH) -> DataFrame:
+def top_pages_per_hour(views: DataFrame, blacklist: DataFrame, n: int = STORE_DEPTH,
+                       latest: DataFrame | None = None) -> DataFrame:
     """Store rows: each hour's latest delivery, identical rows once, exclusions
-    removed, top ``n`` per (hour_ts, domain_code), stamped with calendar columns."""
-    ranked = rank_deliveries(deliveries.latest_rows(views), blacklist, n)
+    removed, top ``n`` per (hour_ts, domain_code), stamped with calendar columns.
+    ``latest`` holds the latest deliveries of ``views`` if they are known."""
+    ranked = rank_deliveries(deliveries.latest_rows(views, latest), blacklist, n)
     ranked = ranked.withColumn("rank", F.col("rank").cast("int"))
     return stamp_hour(ranked).select(*STORE_COLUMNS)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -21,6 +21,10 @@ PAGE_BUCKETS = 64
 # Files taken per micro-batch.
 FILES_PER_BATCH = 64
 
+# Daily views as written; a marker row stands for its day, not for a page.
+DAILY = ("view_date date, domain_code string, page_title string, views long, "
+         "marker boolean")
+
 BatchFn = Callable[[DataFrame, int], None]
 
 
@@ -50,12 +54,13 @@ def _read_or_none(reader: Callable[[], DataFrame]) -> DataFrame | None:
         raise
 
 
-def _store_batch(batch: DataFrame, blacklist: DataFrame, store_path: str) -> DataFrame:
-    """Rank the batch's latest delivery of each hour and replace these hours in
+def _store_batch(batch: DataFrame, latest: DataFrame, blacklist: DataFrame,
+                 store_path: str) -> DataFrame:
+    """Rank the batch's ``latest`` delivery of each hour and replace these hours in
     the store.  Batches arrive in landing order, so it is the latest so far.
     Returns the rows, checkpointed."""
-    rows = ranking.top_pages_per_hour(batch, blacklist).checkpoint(eager=True)
-    store.write_store(rows, store_path, batch.select("hour_ts").distinct())
+    rows = ranking.top_pages_per_hour(batch, blacklist, latest=latest).checkpoint(eager=True)
+    store.write_store(rows, store_path, latest.select("hour_ts"))
     return rows
 
 
@@ -74,13 +79,13 @@ def stream_hourly_ingest(spark: SparkSession, landing: str, blacklist: DataFrame
     pairs = ranking.usable_pairs(blacklist).checkpoint(eager=True)
 
     def batch_fn(batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():
+        # Each use of a batch reads its files again, so its hours are kept.
+        latest = deliveries.latest_deliveries(batch).checkpoint(eager=True)
+        if latest.isEmpty():
             return
-        _store_batch(batch, pairs, store_path)
+        _store_batch(batch, latest, pairs, store_path)
         if on_hours is not None:
-            hours = (batch.select("hour_ts").distinct()
-                     .withColumns(cal.calendar_columns("hour_ts")))
-            on_hours(hours, batch)
+            on_hours(latest.select("hour_ts").withColumns(cal.calendar_columns("hour_ts")), batch)
 
     _run(spark, delivery_stream(spark, landing), checkpoint, batch_fn)
     return store.scan_store(spark, store_path)
@@ -146,26 +151,34 @@ def _write_days(rows: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("view_date").parquet(path))
 
 
+def _on_days(days: DataFrame) -> Column:
+    """Whether a row belongs to one of ``days``, which are few, as literals: a scan
+    then skips the folders of all other days, while a join would read them."""
+    return F.col("view_date").isin(list({d.view_date for d in days.select("view_date").collect()}))
+
+
+def _update_daily_views(hours: DataFrame, store_path: str, daily_path: str) -> None:
+    """Recompute the days of ``hours`` from their stored hours and rewrite them whole.
+
+    Each rewritten day also gets a marker row (null page) so that a day emptied by
+    a correction is rewritten too; readers drop the markers.
+    """
+    stored = store.scan_store(hours.sparkSession, store_path).where(_on_days(hours))
+    daily = trends.daily_page_views(stored).withColumn("marker", F.lit(False))
+    markers = hours.select("view_date").distinct().withColumn("marker", F.lit(True))
+    _write_days(daily.unionByName(markers, allowMissingColumns=True), daily_path)
+
+
 def stream_daily_page_views(spark: SparkSession, landing: str, blacklist: DataFrame,
                             store_path: str, daily_path: str, checkpoint: str) -> DataFrame:
     """Daily stored views per page, maintained as store hours arrive.
 
     After each batch, the days it touched are recomputed from their stored
-    hours (a partition-pruned read of the store) and rewritten whole.  Each
-    rewritten day also gets a marker row (null page) so that a day emptied by
-    a correction is rewritten too; readers drop the markers.
+    hours (a partition-pruned read of the store) and rewritten whole.
     """
 
     def on_hours(hours: DataFrame, batch: DataFrame) -> None:
-        days = hours.select("view_date").distinct().checkpoint(eager=True)
-        stored = store.scan_store(spark, store_path).join(F.broadcast(days), "view_date",
-                                                          "left_semi")
-        daily = trends.daily_page_views(stored).withColumn("marker", F.lit(False))
-        markers = days.select("view_date", F.lit(None).cast("string").alias("domain_code"),
-                              F.lit(None).cast("string").alias("page_title"),
-                              F.lit(None).cast("bigint").alias("views"),
-                              F.lit(True).alias("marker"))
-        _write_days(daily.unionByName(markers), daily_path)
+        _update_daily_views(hours, store_path, daily_path)
 
     stream_hourly_ingest(spark, landing, blacklist, store_path, checkpoint, on_hours)
     return (spark.read.parquet(daily_path).where(~F.col("marker"))
@@ -184,35 +197,17 @@ def stream_spike_alerts(spark: SparkSession, landing: str, blacklist: DataFrame,
     """
 
     def on_hours(hours: DataFrame, batch: DataFrame) -> None:
-        days = hours.select("view_date").distinct()
-        stored = store.scan_store(spark, store_path).join(F.broadcast(days), "view_date",
-                                                          "left_semi")
-        daily = trends.daily_page_views(stored).withColumn("marker", F.lit(False))
-        markers = days.select("view_date", F.lit(None).cast("string").alias("domain_code"),
-                              F.lit(None).cast("string").alias("page_title"),
-                              F.lit(None).cast("bigint").alias("views"),
-                              F.lit(True).alias("marker"))
-        _write_days(daily.unionByName(markers).checkpoint(eager=True), daily_path)
-        rescored = (days.select(F.explode(F.sequence(F.col("view_date"),
-                                                     F.date_add("view_date", 7)))
-                                .alias("view_date")).distinct().checkpoint(eager=True))
-        context = (rescored.select(F.explode(F.sequence(F.date_sub("view_date", 7),
-                                                        F.col("view_date")))
-                                   .alias("view_date")).distinct())
-        base = (spark.read.parquet(daily_path).where(~F.col("marker"))
-                .join(F.broadcast(context), "view_date", "left_semi")
-                .select("view_date", "domain_code", "page_title", "views"))
-        alerts = (trends.spike_scores(base, threshold)
-                  .join(F.broadcast(rescored), "view_date", "left_semi")
+        _update_daily_views(hours, store_path, daily_path)
+        rescored = hours.select(F.explode(F.sequence(
+            F.col("view_date"), F.date_add("view_date", 7))).alias("view_date")).distinct()
+        context = rescored.select(F.explode(F.sequence(
+            F.date_sub("view_date", 7), F.col("view_date"))).alias("view_date"))
+        base = (spark.read.schema(DAILY).parquet(daily_path)
+                .where(_on_days(context) & ~F.col("marker")).drop("marker"))
+        alerts = (trends.spike_scores(base, threshold).where(_on_days(rescored))
                   .withColumn("marker", F.lit(False)))
-        marks = rescored.select(
-            *[F.lit(None).cast(t).alias(c) for c, t in
-              [("domain_code", "string"), ("page_title", "string")]], "view_date",
-            *[F.lit(None).cast(t).alias(c) for c, t in
-              [("views", "bigint"), ("base_days", "bigint"), ("base_mean", "double"),
-               ("base_std", "double"), ("score", "double")]],
-            F.lit(True).alias("marker"))
-        _write_days(alerts.unionByName(marks).checkpoint(eager=True), alerts_path)
+        marks = rescored.withColumn("marker", F.lit(True))
+        _write_days(alerts.unionByName(marks, allowMissingColumns=True), alerts_path)
 
     stream_hourly_ingest(spark, landing, blacklist, store_path, checkpoint, on_hours)
     return (spark.read.parquet(alerts_path).where(~F.col("marker"))
@@ -291,7 +286,8 @@ def stream_first_seen_in_store(spark: SparkSession, landing: str, blacklist: Dat
     def batch_fn(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        rows = _store_batch(batch, pairs, store_path)
+        latest = deliveries.latest_deliveries(batch).checkpoint(eager=True)
+        rows = _store_batch(batch, latest, pairs, store_path)
         _log_new_pages(rows, log_path, epoch)
         update_first_seen(rows, batch.select("hour_ts").distinct(), store_path, first_path)
 
