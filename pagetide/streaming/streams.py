stream_first_seen_in_store: look up only pages that left their first hour

Symptom: Each micro-batch of stream_first_seen_in_store read the whole page store, and its table of first hours twice, even if no page had left the hour recorded for it. The batch's own files were read once more than needed.
Evidence: Spark's event log of one whole run over 677,790 dump rows: 2,589,934 rows read from the store, 377,048 from the table of first hours, 2,203,865 from delivery files, and 215 MB shuffled.
Fix: Known and new records meet once per page. Only pages that have left their recorded hour are looked up in the store, from that day on; without any, the store is not read. Buckets without a changed record are not rewritten. Rows that mark a bucket no longer count as a page, which had removed a page with neither domain nor title from the table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1118 -> 1017 s, shuffle 2.79 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 10.84 -> 6.49 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3723 -> 3670 s, shuffle 16.17 -> 16.18 GB, spill 0.00 -> 0.00 GB, read 61.90 -> 37.64 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1036 -> 1034 s, shuffle 2.76 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 10.60 -> 6.36 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -225,11 +225,12 @@ def _same_page(left: str, right: str) -> list[F.Column]:
     return [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in trends.PAGE]
 
 
-def _log_new_pages(rows: DataFrame, log_path: str, epoch: int) -> None:
-    """Log the pages that no earlier batch has logged, under this batch's number,
-    so that a batch run again replaces its own entries."""
-    pages = rows.select(*trends.PAGE).distinct()
-    logged = _read_or_none(lambda: rows.sparkSession.read.schema(
+def _log_new_pages(fresh: DataFrame, log_path: str, epoch: int) -> None:
+    """Log the pages of ``fresh``, one row each, that no earlier batch has logged.
+    They stand under this batch's number, so that a batch run again replaces its
+    own entries."""
+    pages = fresh.select(*trends.PAGE)
+    logged = _read_or_none(lambda: fresh.sparkSession.read.schema(
         "domain_code string, page_title string, batch long").parquet(log_path))
     if logged is not None:
         pages = pages.alias("p").join(logged.where(F.col("batch") < epoch).alias("l"),
@@ -238,36 +239,47 @@ def _log_new_pages(rows: DataFrame, log_path: str, epoch: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(log_path))
 
 
-def update_first_seen(rows: DataFrame, hours: DataFrame, store_path: str,
+def update_first_seen(fresh: DataFrame, hours: DataFrame, store_path: str,
                       first_path: str) -> None:
-    """Bring the table of first hours up to date after ``hours`` were rewritten
-    with ``rows``.
+    """Bring the table of first hours up to date after ``hours`` were rewritten.
 
-    A page whose recorded first hour was rewritten is looked up in the store
-    again, as it may have left that hour.  All others only compare their
-    record with the new rows.  Buckets are rewritten whole; one without pages
-    keeps a row without an hour, which readers leave out.
+    ``fresh`` has one row per page now stored in them, with its first such hour.
+    Known and fresh records meet once per page.  Only a page that has left its
+    recorded first hour is looked up in the store, from that day on.  Buckets with
+    a changed record are rewritten whole; each also gets a row without an hour,
+    which readers leave out, so that one without pages is emptied.
     """
-    spark = rows.sparkSession
-    fresh = ranks_over_time.first_seen_in_store(rows)
-    known = _read_or_none(lambda: spark.read.schema(
-        fresh.withColumn("bucket", F.lit(0)).schema).parquet(first_path))
+    spark = fresh.sparkSession
+    schema = fresh.withColumn("bucket", F.lit(0)).schema
+    known = _read_or_none(lambda: spark.read.schema(schema).parquet(first_path))
     if known is None:
-        known = spark.createDataFrame([], fresh.withColumn("bucket", F.lit(0)).schema)
-    doubtful = known.join(F.broadcast(hours), known["first_hour"] == hours["hour_ts"],
-                          "left_semi").checkpoint(eager=True)
-    again = store.scan_store(spark, store_path).alias("s").join(
-        doubtful.alias("d"), _same_page("s", "d"), "left_semi")
-    buckets = (fresh.select(page_bucket().alias("bucket")).union(doubtful.select("bucket"))
-               .distinct().checkpoint(eager=True))
-    kept = (known.join(F.broadcast(buckets), "bucket", "left_semi").alias("k")
-            .join(doubtful.alias("d"), _same_page("k", "d"), "left_anti").select(fresh.columns))
-    first = F.min(F.struct("first_hour", "first_rank", "first_views"))
-    updated = (kept.union(fresh).union(ranks_over_time.first_seen_in_store(again))
-               .groupBy(*trends.PAGE).agg(first.alias("f")).select(*trends.PAGE, "f.*")
-               .withColumn("bucket", page_bucket())
-               .unionByName(buckets, allowMissingColumns=True))
-    (updated.checkpoint(eager=True).repartition("bucket").write.mode("overwrite")
+        known = spark.createDataFrame([], schema)
+    record = F.struct("first_hour", "first_rank", "first_views")
+    rewritten = hours.select(F.col("hour_ts").alias("first_hour"), F.lit(True).alias("rewritten"))
+    before = (known.where(F.col("first_hour").isNotNull())
+              .join(F.broadcast(rewritten), "first_hour", "left")
+              .select(*trends.PAGE, record.alias("old"),
+                      F.when(F.col("rewritten").isNull(), record).alias("now")))
+    pages = (before.unionByName(fresh.select(*trends.PAGE, record.alias("now")),
+                                allowMissingColumns=True)
+             .groupBy(*trends.PAGE).agg(F.min("old").alias("old"), F.min("now").alias("now"))
+             .withColumn("bucket", page_bucket())
+             .withColumn("has_left", F.col("now").isNull() | F.coalesce(
+                 F.col("old.first_hour") < F.col("now.first_hour"), F.lit(False)))
+             .checkpoint(eager=True))
+
+    left = pages.where("has_left")
+    # Without such pages, this is null and the store is not read.
+    since = left.agg(F.min(F.to_date("old.first_hour")).alias("day")).first().day
+    again = (store.scan_store(spark, store_path).where(F.col("view_date") >= F.lit(since))
+             .alias("s").join(left.alias("l"), _same_page("s", "l"), "left_semi"))
+    updated = (pages.where(~F.col("has_left")).select(*trends.PAGE, "now.*", "bucket")
+               .unionByName(ranks_over_time.first_seen_in_store(again)
+                            .withColumn("bucket", page_bucket())))
+    changed = pages.where(~F.col("old").eqNullSafe(F.col("now"))).select("bucket").distinct()
+    (updated.join(F.broadcast(changed), "bucket", "left_semi")
+     .unionByName(changed, allowMissingColumns=True)
+     .repartition("bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(first_path))
 
 
@@ -284,12 +296,13 @@ def stream_first_seen_in_store(spark: SparkSession, landing: str, blacklist: Dat
     pairs = ranking.usable_pairs(blacklist).checkpoint(eager=True)
 
     def batch_fn(batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():
-            return
         latest = deliveries.latest_deliveries(batch).checkpoint(eager=True)
+        if latest.isEmpty():
+            return
         rows = _store_batch(batch, latest, pairs, store_path)
-        _log_new_pages(rows, log_path, epoch)
-        update_first_seen(rows, batch.select("hour_ts").distinct(), store_path, first_path)
+        fresh = ranks_over_time.first_seen_in_store(rows).checkpoint(eager=True)
+        _log_new_pages(fresh, log_path, epoch)
+        update_first_seen(fresh, latest.select("hour_ts"), store_path, first_path)
 
     _run(spark, delivery_stream(spark, landing), checkpoint, batch_fn)
     return (spark.read.parquet(first_path).where(F.col("first_hour").isNotNull())
