@@ -151,7 +151,7 @@ def _write_days(rows: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("view_date").parquet(path))
 
 
-def _on_days(days: DataFrame) -> Column:
+def on_days(days: DataFrame) -> Column:
     """Whether a row belongs to one of ``days``, which are few, as literals: a scan
     then skips the folders of all other days, while a join would read them."""
     return F.col("view_date").isin(list({d.view_date for d in days.select("view_date").collect()}))
@@ -163,7 +163,7 @@ def _update_daily_views(hours: DataFrame, store_path: str, daily_path: str) -> N
     Each rewritten day also gets a marker row (null page) so that a day emptied by
     a correction is rewritten too; readers drop the markers.
     """
-    stored = store.scan_store(hours.sparkSession, store_path).where(_on_days(hours))
+    stored = store.scan_store(hours.sparkSession, store_path).where(on_days(hours))
     daily = trends.daily_page_views(stored).withColumn("marker", F.lit(False))
     markers = hours.select("view_date").distinct().withColumn("marker", F.lit(True))
     _write_days(daily.unionByName(markers, allowMissingColumns=True), daily_path)
@@ -203,8 +203,8 @@ def stream_spike_alerts(spark: SparkSession, landing: str, blacklist: DataFrame,
         context = rescored.select(F.explode(F.sequence(
             F.date_sub("view_date", 7), F.col("view_date"))).alias("view_date"))
         base = (spark.read.schema(DAILY).parquet(daily_path)
-                .where(_on_days(context) & ~F.col("marker")).drop("marker"))
-        alerts = (trends.spike_scores(base, threshold).where(_on_days(rescored))
+                .where(on_days(context) & ~F.col("marker")).drop("marker"))
+        alerts = (trends.spike_scores(base, threshold).where(on_days(rescored))
                   .withColumn("marker", F.lit(False)))
         marks = rescored.withColumn("marker", F.lit(True))
         _write_days(alerts.unionByName(marks, allowMissingColumns=True), alerts_path)

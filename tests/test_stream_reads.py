@@ -10,7 +10,7 @@ import os
 import pytest
 
 from pagetide.schemas import BLACKLIST, DELIVERY
-from pagetide.streaming import streams
+from pagetide.streaming import page_changes, streams
 
 
 def counted_batch(spark, rows):
@@ -103,3 +103,20 @@ def test_a_page_without_domain_and_title_keeps_its_first_hour(after_batch):
         found, _ = after_batch(streams.stream_first_seen_in_store,
                                [delivery(day, None, 5, domain=None)], "store", "first", "log")
     assert [(r.domain_code, r.page_title, r.first_hour.day) for r in found] == [(None, None, 10)]
+
+
+def test_page_changes_read_a_batch_twice_and_only_its_days(spark, scratch_dir):
+    versions, changes = (os.path.join(scratch_dir, n) for n in ("versions", "changes"))
+    spoil_day(versions, "2030-01-01", "batch=0")
+    blacklist = spark.createDataFrame([("fr", "Hidden")], BLACKLIST)
+    first = [delivery(10, "A", 5), delivery(10, None, 3), delivery(10, None, 3),
+             delivery(None, "B", 9), delivery(11, "C", None)]
+    # The first day is corrected twice, with an empty batch in between.
+    later = [delivery(10, "A", 7, landed=2)], [], [delivery(10, "A", 8, landed=3)]
+    for epoch, rows in enumerate([first, *later]):
+        batch, read = counted_batch(spark, rows)
+        page_changes.record_changes(batch, blacklist, versions, changes, epoch)
+        assert read.value == 2 * len(rows)
+    assert {(r.view_date.day, r.page_title, r.views)
+            for r in page_changes.daily_totals(spark, changes).collect()} == {
+        (10, "A", 8), (11, "C", 0)}
